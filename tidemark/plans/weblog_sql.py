@@ -103,3 +103,14 @@ SELECT file_name, max(arrived_at) AS arrived_at,
            AS max_lag_seconds
 FROM log GROUP BY file_name
 """
+
+# Per landing file: the traffic report of that file's lines alone.
+TRAFFIC_REPORT_STREAM_SQL = ATTRIBUTED_LOG_CTE + """
+SELECT file_name AS batch, 'total' AS metric, CAST(NULL AS VARCHAR) AS key, CAST(count(*) AS BIGINT) AS pv
+FROM log GROUP BY file_name
+UNION ALL SELECT file_name, 'ip', ip, count(*) FROM log WHERE ip IS NOT NULL GROUP BY ALL
+UNION ALL SELECT file_name, 'page', page, count(*) FROM log WHERE page IS NOT NULL GROUP BY ALL
+UNION ALL SELECT file_name, 'engine', engine, count(*) FROM log WHERE engine IS NOT NULL GROUP BY ALL
+UNION ALL SELECT file_name, 'keyword', keyword, count(*) FROM log WHERE keyword IS NOT NULL GROUP BY ALL
+UNION ALL SELECT file_name, 'device', device, count(*) FROM log GROUP BY ALL
+"""
