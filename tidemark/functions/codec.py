@@ -24,7 +24,7 @@ def epoch_millis_as_local_text(
     The instant is first placed on a zone-less UTC clock and then moved to
     ``zone``, so the text does not depend on the session time zone.
     """
-    utc_clock = F.timestampadd("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    utc_clock = F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock), pattern)
 
 

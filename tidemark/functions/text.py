@@ -16,16 +16,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY_TOKEN = F.array(F.lit(""))
-_NO_TOKENS = F.array().cast("array<string>")
+def _one_empty_token() -> Column:
+    return F.array(F.lit(""))
+
+
+def _no_tokens() -> Column:
+    return F.array().cast("array<string>")
 
 
 def space_tokens(line: Column) -> Column:
     """Array of space-separated tokens of ``line`` (NULL for a NULL line)."""
     trimmed = F.rtrim(line)  # rtrim removes trailing spaces only, never tabs
     return (
-        F.when(line == "", _EMPTY_TOKEN)
-        .when(trimmed == "", _NO_TOKENS)
+        F.when(line == "", _one_empty_token())
+        .when(trimmed == "", _no_tokens())
         .otherwise(F.split(trimmed, " ", -1))
     )
 
@@ -33,7 +37,7 @@ def space_tokens(line: Column) -> Column:
 def blank_fields(line: Column) -> Column:
     """Array of whitespace-separated fields of ``line`` (blank or tab runs)."""
     trimmed = F.regexp_replace(line, r"[ \t]+$", "")
-    return F.when(trimmed == "", _EMPTY_TOKEN).otherwise(F.split(trimmed, r"[ \t]+", -1))
+    return F.when(trimmed == "", _one_empty_token()).otherwise(F.split(trimmed, r"[ \t]+", -1))
 
 
 def field(fields: Column, position: int) -> Column:
