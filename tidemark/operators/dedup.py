@@ -1,11 +1,17 @@
 """Collapsing stored copies of the same record.
 
-Line tables may hold a record twice (same ``file_name`` and ``line_no``, same
-content); message envelopes may hold a re-delivered record (same topic,
-partition and offset).  Copies are identical, so any one of them may be kept.
-Spark plans ``dropDuplicates`` as a partial (map-side) plus final hash
-aggregate on the key, so copies landing in the same input split never cross
-the network and each key is shuffled once.
+Line tables may hold a record twice (same ``file_name`` and ``line_no``);
+message envelopes may hold a re-delivered record (same topic, partition and
+offset).  Such copies are identical in every column, so any deterministic
+projection that keeps the key columns maps copies to identical rows, and a
+plain ``distinct()`` leaves exactly one row per key.
+
+``distinct()`` plans as a hash aggregate with every column as grouping key:
+a partial aggregate drops copies that share an input split before the
+shuffle, and no aggregation buffer holds strings (``dropDuplicates(keys)``
+would keep ``first()`` of each string column and fall back to a sort-based
+aggregate on both sides of the shuffle).  Project to the needed, parsed
+columns first so the shuffle carries only those.
 """
 
 from __future__ import annotations
@@ -17,5 +23,13 @@ RECORD_KEY = ("topic", "partition", "offset")
 
 
 def one_row_per(df: DataFrame, key=LINE_KEY) -> DataFrame:
-    """Keep one row for each distinct ``key``."""
+    """One row per ``key`` of a frame whose rows with equal keys are identical."""
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"the projection must keep the key columns; missing {missing}")
+    return df.distinct()
+
+
+def one_row_per_key(df: DataFrame, key) -> DataFrame:
+    """One (arbitrary) row per ``key`` when rows with equal keys may differ."""
     return df.dropDuplicates(list(key))

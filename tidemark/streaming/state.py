@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.broadcast import broadcast_if_small
+from tidemark.operators.dedup import RECORD_KEY, one_row_per
 
 LEDGER_SCHEMA = "topic string, partition int, next_offset bigint, processed bigint, batch_id bigint"
 
@@ -46,7 +47,7 @@ def latest_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 def unseen_records(batch: DataFrame, saved: DataFrame) -> DataFrame:
     """Records of a batch not yet processed: each (topic, partition, offset) once, at or past the saved offset."""
-    once = batch.dropDuplicates(["topic", "partition", "offset"])
+    once = one_row_per(batch, RECORD_KEY)
     positions = broadcast_if_small(saved.select("topic", "partition", F.col("next_offset").alias("_from")))
     joined = once.join(positions, ["topic", "partition"], "left")
     return joined.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))).drop("_from")
