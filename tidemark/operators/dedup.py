@@ -33,3 +33,16 @@ def one_row_per(df: DataFrame, key=LINE_KEY) -> DataFrame:
 def one_row_per_key(df: DataFrame, key) -> DataFrame:
     """One (arbitrary) row per ``key`` when rows with equal keys may differ."""
     return df.dropDuplicates(list(key))
+
+
+def first_row_per(df: DataFrame, key, order) -> DataFrame:
+    """The first row of each ``key`` group in ``order`` (a total order within the group).
+
+    One hash shuffle on ``key`` and one sort inside each partition; meant for
+    keys that rarely repeat, where a map-side partial step would gain nothing.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import year_range, ymd_date
 from tidemark.functions.text import blank_fields, field, integer_or_null
 from tidemark.operators.aggregates import mergeable_aggregate, register_partial_mean
-from tidemark.operators.dedup import one_row_per
+from tidemark.operators.dedup import first_row_per, one_row_per
 from tidemark.session import scratch_path
 from tidemark.sources.tables import load
 
@@ -137,9 +137,7 @@ def orders_in_year(orders: DataFrame, year: int = 2014) -> DataFrame:
 
 def first_line_per_order(orders: DataFrame) -> DataFrame:
     """One row per order_id: the one parsed from the smallest ``(file_name, line_no)``."""
-    line = F.struct("file_name", "line_no")
-    picked = orders.groupBy("order_id").agg(F.min_by(F.struct(*[c for c in orders.columns]), line).alias("o"))
-    return picked.select("o.*")
+    return first_row_per(orders, ["order_id"], ["file_name", "line_no"])
 
 
 def user_orders(users: DataFrame, orders: DataFrame, uid: int = 1) -> DataFrame:
@@ -195,12 +193,9 @@ def orders_with_user_rows(users: DataFrame, orders: DataFrame) -> DataFrame:
 def order_stats_by_region_role(users: DataFrame, orders: DataFrame) -> DataFrame:
     pairs = orders_with_user_rows(users, orders)
     # one price per (order_id, user line): the one from the smallest order line
-    per_pair = pairs.groupBy("order_id", "user_file", "user_line").agg(
-        F.first("region").alias("region"),
-        F.first("role").alias("role"),
-        F.first("uid").alias("uid"),
-        F.min_by("price", F.struct("order_file", "order_line")).alias("pair_price"),
-    )
+    per_pair = first_row_per(
+        pairs, ["order_id", "user_file", "user_line"], ["order_file", "order_line"]
+    ).withColumnRenamed("price", "pair_price")
     ranges = pairs.groupBy("region", "role").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("uid").alias("buyers"),
