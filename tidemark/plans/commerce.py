@@ -38,72 +38,69 @@ class Ingested:
     rejects: DataFrame
 
 
-def _split(lines: DataFrame, strict: bool, typed: dict, ok) -> Ingested:
-    tagged = _tagged(lines, strict, typed, ok)
+def _split(lines: DataFrame, strict: bool, typed: dict, required) -> Ingested:
+    tagged = _tagged(lines, strict, typed, required)
     rows = tagged.where("accepted").drop("accepted", "value")
     rejects = tagged.where(~F.col("accepted")).select("file_name", "line_no", "value")
     return Ingested(rows, rejects)
 
 
-def _tagged(lines: DataFrame, strict: bool, typed: dict, ok) -> DataFrame:
+def _tagged(lines: DataFrame, strict: bool, typed: dict, required) -> DataFrame:
     """One row per distinct line: typed fields, an ``accepted`` flag, and the raw text of rejects.
 
     Parsing and quarantining share this single projection, so writing it once
-    (partitioned by ``accepted``) ingests and quarantines in one pass.  In
-    strict mode the first line that does not parse fails the job.
+    (partitioned by ``accepted``) ingests and quarantines in one pass.  The
+    split, each typed field and the flag are separate projections, so every
+    expression is evaluated once per line.  In strict mode the first line
+    that does not parse fails the job.
     """
-    fields = blank_fields(F.col("value"))
-    ok_col = ok(fields)
-    cols = [fn(fields).alias(name) for name, fn in typed.items()]
+    split = lines.select("file_name", "line_no", "value", blank_fields(F.col("value")).alias("_fields"))
+    fields = F.col("_fields")
+    parsed = split.select(
+        "file_name", "line_no", "value", F.size(fields).alias("_n"),
+        *[fn(fields).alias(name) for name, fn in typed.items()],
+    )
+    ok_col = (F.col("_n") >= required[0])
+    for name in required[1]:
+        ok_col = ok_col & F.col(name).isNotNull()
     status = ok_col
     if strict:
-        status = F.when(
-            ok_col, F.lit(True)
-        ).otherwise(
+        status = F.when(ok_col, F.lit(True)).otherwise(
             F.raise_error(
                 F.concat(F.lit("unparseable line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
             ).cast("boolean")
         )
-    parsed = lines.select(
-        "file_name", "line_no", *cols, status.alias("accepted"), F.when(~ok_col, F.col("value")).alias("value")
+    flagged = parsed.select(
+        "file_name", "line_no", *typed, status.alias("accepted"), F.when(~ok_col, F.col("value")).alias("value")
     )
-    return one_row_per(parsed)
+    return one_row_per(flagged)
 
 
 def ingest_users(lines: DataFrame, strict: bool = False, tagged: bool = False):
     """Typed users and quarantined lines; ``tagged=True`` returns the single tagged table instead."""
-    uid = lambda f: integer_or_null(field(f, 1), "bigint")
-    age = lambda f: integer_or_null(field(f, 3), "int")
-    date = lambda f: ymd_date(field(f, 4))
     typed = {
-        "uid": uid,
+        "uid": lambda f: integer_or_null(field(f, 1), "bigint"),
         "gender": lambda f: field(f, 2),
-        "age": age,
-        "register_date": date,
+        "age": lambda f: integer_or_null(field(f, 3), "int"),
+        "register_date": lambda f: ymd_date(field(f, 4)),
         "role": lambda f: field(f, 5),
         "region": lambda f: field(f, 6),
     }
-    ok = lambda f: (F.size(f) >= 6) & uid(f).isNotNull() & age(f).isNotNull() & date(f).isNotNull()
-    return _split(lines, strict, typed, ok) if not tagged else _tagged(lines, strict, typed, ok)
+    required = (6, ("uid", "age", "register_date"))
+    return _split(lines, strict, typed, required) if not tagged else _tagged(lines, strict, typed, required)
 
 
 def ingest_orders(lines: DataFrame, strict: bool = False, tagged: bool = False):
     """Typed orders and quarantined lines; ``tagged=True`` returns the single tagged table instead."""
-    oid = lambda f: integer_or_null(field(f, 1), "bigint")
-    date = lambda f: ymd_date(field(f, 2))
-    price = lambda f: F.when(field(f, 4).rlike(PRICE_TEXT), field(f, 4).try_cast("decimal(12,2)"))
-    uid = lambda f: integer_or_null(field(f, 5), "bigint")
     typed = {
-        "order_id": oid,
-        "deal_date": date,
+        "order_id": lambda f: integer_or_null(field(f, 1), "bigint"),
+        "deal_date": lambda f: ymd_date(field(f, 2)),
         "product_id": lambda f: field(f, 3),
-        "price": price,
-        "uid": uid,
+        "price": lambda f: F.when(field(f, 4).rlike(PRICE_TEXT), field(f, 4).try_cast("decimal(12,2)")),
+        "uid": lambda f: integer_or_null(field(f, 5), "bigint"),
     }
-    ok = lambda f: (
-        (F.size(f) >= 5) & oid(f).isNotNull() & date(f).isNotNull() & price(f).isNotNull() & uid(f).isNotNull()
-    )
-    return _split(lines, strict, typed, ok) if not tagged else _tagged(lines, strict, typed, ok)
+    required = (5, ("order_id", "deal_date", "price", "uid"))
+    return _split(lines, strict, typed, required) if not tagged else _tagged(lines, strict, typed, required)
 
 
 def user_fields_as_strings(lines: DataFrame, names: Sequence[str] = USER_NAMES) -> DataFrame:

@@ -24,17 +24,28 @@ TALL_THRESHOLDS = {"M": 180, "F": 170}
 
 
 def ingest_people(lines: DataFrame) -> DataFrame:
-    """One typed row per distinct line; malformed lines become the sentinel row."""
-    fields = blank_fields(F.col("value"))
-    pid = integer_or_null(field(fields, 1), "bigint")
-    height = integer_or_null(field(fields, 3), "int")
-    ok = (F.size(fields) == 3) & pid.isNotNull() & height.isNotNull()
-    parsed = lines.select(
+    """One typed row per distinct line; malformed lines become the sentinel row.
+
+    The split and the typed fields are separate projections, so each is
+    evaluated once per line.
+    """
+    split = lines.select("file_name", "line_no", blank_fields(F.col("value")).alias("_fields"))
+    fields = F.col("_fields")
+    typed = split.select(
+        "file_name",
+        "line_no",
+        F.size(fields).alias("_n"),
+        integer_or_null(field(fields, 1), "bigint").alias("_id"),
+        field(fields, 2).alias("_gender"),
+        integer_or_null(field(fields, 3), "int").alias("_height"),
+    )
+    ok = (F.col("_n") == 3) & F.col("_id").isNotNull() & F.col("_height").isNotNull()
+    parsed = typed.select(
         "file_name",
         "line_no",
-        F.when(ok, pid).otherwise(F.lit(SENTINEL[0]).cast("bigint")).alias("id"),
-        F.when(ok, field(fields, 2)).otherwise(F.lit(SENTINEL[1])).alias("gender"),
-        F.when(ok, height).otherwise(F.lit(SENTINEL[2])).cast("int").alias("height"),
+        F.when(ok, F.col("_id")).otherwise(F.lit(SENTINEL[0]).cast("bigint")).alias("id"),
+        F.when(ok, F.col("_gender")).otherwise(F.lit(SENTINEL[1])).alias("gender"),
+        F.when(ok, F.col("_height")).otherwise(F.lit(SENTINEL[2])).cast("int").alias("height"),
     )
     return one_row_per(parsed)
 
