@@ -151,3 +151,50 @@ def test_relay_copies_each_record_once_and_refuses_its_own_topic(spark, workdir)
     q = relay.start_topic_relay(land.stream(), "chat-en", "copy", f"{workdir}/ckpt", f"{workdir}/state", log=log, interval=None)
     run_until_done(q)
     assert sorted(bytes(r.value) for r in log.read(spark, ["copy"]).collect()) == [b"a", b"c"]
+
+
+def _simulate_watermark(rows, size_min=10, slide_min=5, delay_min=10):
+    """Batch-by-batch watermark semantics in plain Python (rows: arrived, ts, value)."""
+    import collections
+
+    size, slide, delay = (dt.timedelta(minutes=m) for m in (size_min, slide_min, delay_min))
+    epoch = dt.datetime(1970, 1, 1)
+    counts, seen_max = collections.Counter(), None
+    for arrived in sorted({r[0] for r in rows}):
+        batch = [r for r in rows if r[0] == arrived]
+        mark = None if seen_max is None else seen_max - delay
+        for _, ts, value in batch:
+            if ts is None:
+                continue
+            toks = [""] if value == "" else ([] if value.rstrip(" ") == "" else value.rstrip(" ").split(" "))
+            k = (ts - epoch) // slide
+            for start_k in range(k - (size // slide) + 1, k + 1):
+                start = epoch + start_k * slide
+                if mark is None or start + size > mark:
+                    for tok in toks:
+                        counts[(start, tok)] += 1
+        stamps = [r[1] for r in batch if r[1] is not None]
+        if stamps:
+            seen_max = max(stamps) if seen_max is None else max(seen_max, max(stamps))
+    final = None if seen_max is None else seen_max - delay
+    return {k: v for k, v in counts.items() if final is not None and k[0] + size <= final}
+
+
+def test_backfill_matches_a_batch_by_batch_simulation(spark):
+    import random
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for i in range(300):
+        arrived = base + dt.timedelta(minutes=rng.randrange(0, 240))
+        late = rng.random() < 0.2
+        ts = arrived - dt.timedelta(minutes=rng.randrange(60, 180) if late else rng.randrange(0, 5))
+        if rng.random() < 0.05:
+            ts = None
+        value = rng.choice(["a b", "b", "a  c ", "", "   ", "c\tc"])
+        rows.append((arrived, ts, value))
+    want = _simulate_watermark(rows)
+    df = spark.createDataFrame([(a, t_, "h", v) for a, t_, v in rows], WORDS)
+    got = {(r.window_start, r.word): r["count"] for r in wordcount.watermarked_word_count_backfill(df).collect()}
+    assert got == want
