@@ -93,6 +93,12 @@ def topic_offset_range(
     per-partition bounds are a table with one row per partition, joined back
     by broadcast after a size check.
     """
+    markers = {EARLIEST, LATEST}
+    specs = [v for spec in (start, end) for v in (spec.values() if isinstance(spec, Mapping) else [spec])]
+    if not isinstance(start, Mapping) and not isinstance(end, Mapping) and not markers & set(specs):
+        # plain bounds: a filter on the scan, which Parquet can use to skip data
+        bounded = envelope.where((F.col("topic") == topic) & (F.col("offset") >= start) & (F.col("offset") < end))
+        return records(bounded).select("topic", "partition", "offset", "key", "value")
     rows = records(envelope.where(F.col("topic") == topic))
     extent = rows.groupBy("partition").agg(
         F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_after_last")
@@ -137,28 +143,25 @@ def audit_actions_by_user(envelope: DataFrame, topic: str = AUDIT_TOPIC) -> Data
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
-def assign_partitions(envelope: DataFrame, consumers: int) -> DataFrame:
-    """Tag each record with the consumer of its topic-partition (round-robin over partitions)."""
-    return envelope.withColumn(
-        "_consumer", F.pmod(F.xxhash64("topic", "partition"), F.lit(consumers)).cast("int")
-    )
-
+def consumer_streams(envelope: DataFrame, topics: Sequence[str] = CHAT_TOPICS, consumers: int = 3) -> list:
+    """The streams of ``consumers`` members of one group: member ``i`` reads partitions ``p % consumers == i``."""
+    mine = envelope.where(F.col("topic").isin(list(topics)))
+    return [mine.where(F.pmod(F.col("partition"), F.lit(consumers)) == i) for i in range(consumers)]
 
-def receiver_union(envelope: DataFrame, topics: Sequence[str] = CHAT_TOPICS, consumers: int = 3) -> DataFrame:
-    """Merge the streams of ``consumers`` group members, each holding some partitions, into one.
 
-    Each member's stream is the records of its assigned partitions; the
-    streams are unioned by column name (duplicates kept) and a record
-    delivered more than once then appears once.
-    """
-    tagged = assign_partitions(envelope.where(F.col("topic").isin(list(topics))), consumers)
-    streams = [tagged.where(F.col("_consumer") == i).drop("_consumer") for i in range(consumers)]
+def merge_streams(*streams: DataFrame) -> DataFrame:
+    """Merge consumer streams by column name (duplicates kept), then take each record once, decoded."""
     merged = streams[0]
     for s in streams[1:]:
         merged = merged.unionByName(s)
     return records(merged).select("topic", "partition", "offset", utf8_text(F.col("value")).alias("value"))
 
 
+def receiver_union(envelope: DataFrame, topics: Sequence[str] = CHAT_TOPICS, consumers: int = 3) -> DataFrame:
+    """One stream from the members of a consumer group that split the topics' partitions."""
+    return merge_streams(*consumer_streams(envelope, topics, consumers))
+
+
 def copy_topic(envelope: DataFrame, log: TopicLog, source: str = AUDIT_TOPIC, target: str = "audit-copy") -> DataFrame:
     """Write every record of ``source`` (key and value) to ``target``; return ``target`` read back."""
     if target == source:

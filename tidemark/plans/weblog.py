@@ -40,45 +40,54 @@ def access_log_table(lines: DataFrame) -> DataFrame:
     return one_row_per(parsed)
 
 
-def attributed_log(lines: DataFrame, engines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per line with ``ip, page, engine, keyword, device`` (plus ``extra`` input columns).
+ATTRIBUTES = ("ip", "page", "engine", "keyword", "device")
+
+
+def attributed_log(
+    lines: DataFrame, engines: DataFrame, extra: Sequence[str] = (), fields: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """One row per line with the requested ``fields`` of ``ip, page, engine, keyword, device``.
 
     ``engine`` is the referrer host when it equals a known engine host exactly;
-    ``keyword`` is that engine's query parameter value.
+    ``keyword`` is that engine's query parameter value.  Only the requested
+    fields are parsed and carried through the copy-collapsing shuffle.
     """
     value = F.col("value")
     ref = W.referrer(value)
-    parsed = lines.select(
-        "file_name",
-        "line_no",
-        *extra,
-        W.client_ip(value).alias("ip"),
-        W.page(value).alias("page"),
-        W.referrer_host(ref).alias("_host"),
-        ref.alias("_referrer"),
-        W.device_class(W.agent(value)).alias("device"),
-    )
-    dim = broadcast_if_small(
-        engines.select(F.col("host").alias("_engine_host"), F.col("param").alias("_param"))
-    )
-    joined = parsed.join(dim, parsed["_host"] == dim["_engine_host"], "left")
-    attributed = joined.select(
-        "file_name",
-        "line_no",
-        *extra,
-        "ip",
-        "page",
-        F.col("_engine_host").alias("engine"),
-        F.when(
-            F.col("_engine_host").isNotNull(), W.query_parameter(F.col("_referrer"), F.col("_param"))
-        ).alias("keyword"),
-        "device",
-    )
-    return one_row_per(attributed)
+    wants_engine = "engine" in fields or "keyword" in fields
+    parsed_cols = {
+        "ip": W.client_ip(value),
+        "page": W.page(value),
+        "device": W.device_class(W.agent(value)),
+    }
+    cols = [parsed_cols[f].alias(f) for f in fields if f in parsed_cols]
+    if wants_engine:
+        cols += [W.referrer_host(ref).alias("_host")]
+        if "keyword" in fields:
+            cols += [ref.alias("_referrer")]
+    parsed = lines.select("file_name", "line_no", *extra, *cols)
+    if wants_engine:
+        dim = broadcast_if_small(
+            engines.select(F.col("host").alias("_engine_host"), F.col("param").alias("_param"))
+        )
+        parsed = parsed.join(dim, parsed["_host"] == dim["_engine_host"], "left")
+    out = []
+    for f in fields:
+        if f == "engine":
+            out.append(F.col("_engine_host").alias("engine"))
+        elif f == "keyword":
+            out.append(
+                F.when(
+                    F.col("_engine_host").isNotNull(), W.query_parameter(F.col("_referrer"), F.col("_param"))
+                ).alias("keyword")
+            )
+        else:
+            out.append(F.col(f))
+    return one_row_per(parsed.select("file_name", "line_no", *extra, *out))
 
 
 def search_attribution(lines: DataFrame, engines: DataFrame) -> DataFrame:
-    return attributed_log(lines, engines).select("file_name", "line_no", "engine", "keyword")
+    return attributed_log(lines, engines, fields=("engine", "keyword"))
 
 
 def device_class(lines: DataFrame) -> DataFrame:
@@ -138,32 +147,33 @@ def pv_by_page(lines: DataFrame) -> DataFrame:
 
 
 def pv_by_search_engine(lines: DataFrame, engines: DataFrame) -> DataFrame:
-    return _count_by(attributed_log(lines, engines), "engine")
+    return _count_by(attributed_log(lines, engines, fields=("engine",)), "engine")
 
 
 def pv_by_keyword(lines: DataFrame, engines: DataFrame) -> DataFrame:
-    return _count_by(attributed_log(lines, engines), "keyword")
+    return _count_by(attributed_log(lines, engines, fields=("engine", "keyword")), "keyword")
 
 
 def pv_by_device(lines: DataFrame) -> DataFrame:
     return _count_by(device_class(lines), "device")
 
 
-def _timed_log(lines: DataFrame) -> DataFrame:
+def _timed_log(lines: DataFrame, *extra) -> DataFrame:
+    """One row per line with its request time and the ``extra`` columns (``arrived_at``, ``device``)."""
     value = F.col("value")
+    derived = {"arrived_at": F.col("arrived_at"), "device": W.device_class(W.agent(value))}
     parsed = lines.select(
         "file_name",
         "line_no",
-        "arrived_at",
         W.request_time(value).alias("request_time"),
-        W.device_class(W.agent(value)).alias("device"),
+        *[derived[c].alias(c) for c in extra],
     )
     return one_row_per(parsed)
 
 
 def hourly_pv_by_device(lines: DataFrame) -> DataFrame:
     """Page views per UTC hour of request time and device class."""
-    timed = _timed_log(lines).where(F.col("request_time").isNotNull())
+    timed = _timed_log(lines, "device").where(F.col("request_time").isNotNull())
     return timed.groupBy(
         codec.utc_floor(F.col("request_time"), codec.HOUR_MICROS).alias("hour_start"), "device"
     ).agg(F.count(F.lit(1)).alias("pv"))
@@ -172,7 +182,7 @@ def hourly_pv_by_device(lines: DataFrame) -> DataFrame:
 def keyword_top_per_engine(lines: DataFrame, engines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent keywords of each engine (ties by keyword, binary order)."""
     counts = (
-        attributed_log(lines, engines)
+        attributed_log(lines, engines, fields=("engine", "keyword"))
         .where(F.col("engine").isNotNull() & F.col("keyword").isNotNull())
         .groupBy("engine", "keyword")
         .agg(F.count(F.lit(1)).alias("pv"))
@@ -196,7 +206,7 @@ def approx_unique_clients_by_page(lines: DataFrame, relative_sd: float = 0.01) -
 
 def access_arrival_lag(lines: DataFrame, late_after_micros: int = LATE_AFTER_MICROS) -> DataFrame:
     """Per landing file: lines, lines with a readable request time, late lines and the worst lag."""
-    timed = _timed_log(lines)
+    timed = _timed_log(lines, "arrived_at")
     lag_micros = F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("request_time"))
     lag_seconds = F.unix_seconds(F.col("arrived_at")) - F.unix_seconds(F.col("request_time"))
     return timed.groupBy("file_name").agg(

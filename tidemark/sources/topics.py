@@ -26,14 +26,22 @@ EARLIEST = -2
 LATEST = -1
 
 
-def _kafka_options(servers: str, topics=None, pattern: str | None = None, extra: Mapping[str, str] | None = None):
-    if (topics is None) == (pattern is None):
-        raise ValueError("give exactly one of topics or pattern")
+def _kafka_options(
+    servers: str,
+    topics=None,
+    pattern: str | None = None,
+    extra: Mapping[str, str] | None = None,
+    assign: Mapping[str, Sequence[int]] | None = None,
+):
+    if sum(x is not None for x in (topics, pattern, assign)) != 1:
+        raise ValueError("give exactly one of topics, pattern or assign")
     opts = {"kafka.bootstrap.servers": servers}
     if topics is not None:
         opts["subscribe"] = topics if isinstance(topics, str) else ",".join(topics)
-    else:
+    elif pattern is not None:
         opts["subscribePattern"] = pattern
+    else:
+        opts["assign"] = json.dumps({t: list(ps) for t, ps in assign.items()})
     opts.update(extra or {})
     return opts
 
@@ -53,9 +61,10 @@ def kafka_stream(
     max_offsets_per_trigger: int | None = None,
     include_headers: bool = False,
     options: Mapping[str, str] | None = None,
+    assign: Mapping[str, Sequence[int]] | None = None,
 ) -> DataFrame:
-    """Subscribe to topics (a list, or a whole-name regex) as a stream of envelopes."""
-    opts = _kafka_options(servers, topics, pattern, options)
+    """Subscribe to topics (a list, a whole-name regex, or assigned partitions) as a stream of envelopes."""
+    opts = _kafka_options(servers, topics, pattern, options, assign)
     opts["startingOffsets"] = starting if isinstance(starting, str) else offsets_json(starting)
     if group:
         opts["kafka.group.id"] = group
