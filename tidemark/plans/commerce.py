@@ -23,6 +23,7 @@ from tidemark.functions.dates import year_range, ymd_date
 from tidemark.functions.text import blank_fields, field, integer_or_null
 from tidemark.operators.aggregates import mergeable_aggregate, register_partial_mean
 from tidemark.operators.dedup import first_row_per, one_row_per
+from tidemark.operators.once import computed_once
 from tidemark.session import scratch_path
 from tidemark.sources.tables import load
 
@@ -56,9 +57,10 @@ def _tagged(lines: DataFrame, strict: bool, typed: dict, required) -> DataFrame:
     """
     split = lines.select("file_name", "line_no", "value", blank_fields(F.col("value")).alias("_fields"))
     fields = F.col("_fields")
-    parsed = split.select(
-        "file_name", "line_no", "value", F.size(fields).alias("_n"),
-        *[fn(fields).alias(name) for name, fn in typed.items()],
+    parsed = computed_once(
+        split,
+        ["file_name", "line_no", "value"],
+        {"_n": F.size(fields), **{name: fn(fields) for name, fn in typed.items()}},
     )
     ok_col = (F.col("_n") >= required[0])
     for name in required[1]:

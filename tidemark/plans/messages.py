@@ -17,6 +17,7 @@ from tidemark.functions.codec import HOUR_MICROS, utc_floor, utf8_text
 from tidemark.functions.text import space_tokens
 from tidemark.operators.broadcast import broadcast_if_small
 from tidemark.operators.dedup import RECORD_KEY, one_row_per
+from tidemark.operators.once import computed_once
 from tidemark.session import scratch_path
 from tidemark.sources.tables import load
 from tidemark.sources.topics import EARLIEST, ENVELOPE_COLUMNS, LATEST, TopicLog
@@ -32,13 +33,10 @@ def records(envelope: DataFrame) -> DataFrame:
 
 def decode_messages(envelope: DataFrame) -> DataFrame:
     """String key and value (UTF-8, invalid bytes replaced); NULL stays NULL."""
-    return records(envelope).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        utf8_text(F.col("key")).alias("key"),
-        utf8_text(F.col("value")).alias("value"),
+    return computed_once(
+        records(envelope),
+        ["topic", "partition", "offset", "timestamp"],
+        {"key": utf8_text(F.col("key")), "value": utf8_text(F.col("value"))},
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import blank_fields, field, integer_or_null
 from tidemark.operators.dedup import one_row_per
+from tidemark.operators.once import computed_once
 from tidemark.operators.topk import top_k
 from tidemark.session import scratch_path
 from tidemark.sources.tables import load
@@ -31,21 +32,25 @@ def ingest_people(lines: DataFrame) -> DataFrame:
     """
     split = lines.select("file_name", "line_no", blank_fields(F.col("value")).alias("_fields"))
     fields = F.col("_fields")
-    typed = split.select(
-        "file_name",
-        "line_no",
-        F.size(fields).alias("_n"),
-        integer_or_null(field(fields, 1), "bigint").alias("_id"),
-        field(fields, 2).alias("_gender"),
-        integer_or_null(field(fields, 3), "int").alias("_height"),
+    typed = computed_once(
+        split,
+        ["file_name", "line_no"],
+        {
+            "_n": F.size(fields),
+            "_id": integer_or_null(field(fields, 1), "bigint"),
+            "_gender": field(fields, 2),
+            "_height": integer_or_null(field(fields, 3), "int"),
+        },
     )
     ok = (F.col("_n") == 3) & F.col("_id").isNotNull() & F.col("_height").isNotNull()
-    parsed = typed.select(
-        "file_name",
-        "line_no",
-        F.when(ok, F.col("_id")).otherwise(F.lit(SENTINEL[0]).cast("bigint")).alias("id"),
-        F.when(ok, F.col("_gender")).otherwise(F.lit(SENTINEL[1])).alias("gender"),
-        F.when(ok, F.col("_height")).otherwise(F.lit(SENTINEL[2])).cast("int").alias("height"),
+    parsed = computed_once(
+        typed,
+        ["file_name", "line_no"],
+        {
+            "id": F.when(ok, F.col("_id")).otherwise(F.lit(SENTINEL[0]).cast("bigint")),
+            "gender": F.when(ok, F.col("_gender")).otherwise(F.lit(SENTINEL[1])),
+            "height": F.when(ok, F.col("_height")).otherwise(F.lit(SENTINEL[2])).cast("int"),
+        },
     )
     return one_row_per(parsed)
 

@@ -20,6 +20,7 @@ from tidemark.functions import codec
 from tidemark.functions import weblog as W
 from tidemark.operators.broadcast import broadcast_if_small
 from tidemark.operators.dedup import one_row_per
+from tidemark.operators.once import computed_once
 from tidemark.operators.topk import top_k_per_group
 from tidemark.sources.tables import load
 
@@ -29,13 +30,10 @@ LATE_AFTER_MICROS = 10 * 60 * 1_000_000
 def access_log_table(lines: DataFrame) -> DataFrame:
     """One row per line: ``ip, page, referrer, agent`` cut from the raw text."""
     value = F.col("value")
-    parsed = lines.select(
-        "file_name",
-        "line_no",
-        W.client_ip(value).alias("ip"),
-        W.page(value).alias("page"),
-        W.referrer(value).alias("referrer"),
-        W.agent(value).alias("agent"),
+    parsed = computed_once(
+        lines,
+        ["file_name", "line_no"],
+        {"ip": W.client_ip(value), "page": W.page(value), "referrer": W.referrer(value), "agent": W.agent(value)},
     )
     return one_row_per(parsed)
 
@@ -60,12 +58,12 @@ def attributed_log(
         "page": W.page(value),
         "device": W.device_class(W.agent(value)),
     }
-    cols = [parsed_cols[f].alias(f) for f in fields if f in parsed_cols]
+    cols = {f: parsed_cols[f] for f in fields if f in parsed_cols}
     if wants_engine:
-        cols += [W.referrer_host(ref).alias("_host")]
+        cols["_host"] = W.referrer_host(ref)
         if "keyword" in fields:
-            cols += [ref.alias("_referrer")]
-    parsed = lines.select("file_name", "line_no", *extra, *cols)
+            cols["_referrer"] = ref
+    parsed = computed_once(lines, ["file_name", "line_no", *extra], cols)
     if wants_engine:
         dim = broadcast_if_small(
             engines.select(F.col("host").alias("_engine_host"), F.col("param").alias("_param"))
@@ -91,7 +89,7 @@ def search_attribution(lines: DataFrame, engines: DataFrame) -> DataFrame:
 
 
 def device_class(lines: DataFrame) -> DataFrame:
-    parsed = lines.select("file_name", "line_no", W.device_class(W.agent(F.col("value"))).alias("device"))
+    parsed = computed_once(lines, ["file_name", "line_no"], {"device": W.device_class(W.agent(F.col("value")))})
     return one_row_per(parsed)
 
 
@@ -161,12 +159,11 @@ def pv_by_device(lines: DataFrame) -> DataFrame:
 def _timed_log(lines: DataFrame, *extra) -> DataFrame:
     """One row per line with its request time and the ``extra`` columns (``arrived_at``, ``device``)."""
     value = F.col("value")
-    derived = {"arrived_at": F.col("arrived_at"), "device": W.device_class(W.agent(value))}
-    parsed = lines.select(
-        "file_name",
-        "line_no",
-        W.request_time(value).alias("request_time"),
-        *[derived[c].alias(c) for c in extra],
+    derived = {"device": W.device_class(W.agent(value))}
+    parsed = computed_once(
+        lines,
+        ["file_name", "line_no", *[c for c in extra if c not in derived]],
+        {"request_time": W.request_time(value), **{c: derived[c] for c in extra if c in derived}},
     )
     return one_row_per(parsed)
 
