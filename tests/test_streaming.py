@@ -23,7 +23,7 @@ ENVELOPE = (
 
 @pytest.fixture()
 def workdir(spark):
-    base = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).replace("file:", "")
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix="stream-test-", dir=base)
 
