@@ -58,13 +58,15 @@ def test_watermark_drops_late_rows_and_matches_backfill(spark, workdir):
     # one word in four arrival batches; the last row arrives after the watermark has passed it
     batches = [[t(0, 1), t(0, 7)], [t(1, 0)], [t(1, 1)], [t(0, 2)]]
     land = Landing(spark, workdir, WORDS)
+    out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
     rows = []
     for i, times in enumerate(batches):
         arrived = dt.datetime(2026, 3, 2, 2, i)
         batch = [(arrived, ts, "h", "w") for ts in times]
         rows += batch
         land.add(batch)
-    out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
+        if i == 1:  # stop after two batches; the restart resumes from the saved state and watermark
+            run_until_done(wordcount.start_watermarked_word_count(land.stream(), out, ckpt, interval=None))
     run_until_done(wordcount.start_watermarked_word_count(land.stream(), out, ckpt, interval=None))
     streamed = sorted((r.window_start, r["count"]) for r in wordcount.read_window_counts(spark, out).collect())
     want = [(t(23, 55), 1), (t(0, 0), 2), (t(0, 5), 1)]
@@ -151,6 +153,12 @@ def test_relay_copies_each_record_once_and_refuses_its_own_topic(spark, workdir)
     q = relay.start_topic_relay(land.stream(), "chat-en", "copy", f"{workdir}/ckpt", f"{workdir}/state", log=log, interval=None)
     run_until_done(q)
     assert sorted(bytes(r.value) for r in log.read(spark, ["copy"]).collect()) == [b"a", b"c"]
+    routed = relay.start_topic_relay(
+        land.stream(), "chat-en", "", f"{workdir}/ckpt2", f"{workdir}/state2", log=log, interval=None,
+        route=F.concat(F.lit("routed-"), F.col("topic")),
+    )
+    run_until_done(routed)
+    assert sorted(bytes(r.value) for r in log.read(spark, ["routed-chat-en"]).collect()) == [b"a", b"c"]
 
 
 def _simulate_watermark(rows, size_min=10, slide_min=5, delay_min=10):

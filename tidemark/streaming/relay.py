@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,9 +47,9 @@ def start_topic_relay(
     log: TopicLog | None = None,
     servers: str | None = None,
     interval: str | None = "1 second",
-    routed: bool = False,
+    route: Column | None = None,
 ) -> StreamingQuery:
-    """Copy records of ``source`` to ``destination`` (or, ``routed``, to each row's ``topic``).
+    """Copy records of ``source`` to ``destination``, or to the topic ``route`` names for each row.
 
     Writes to Kafka when ``servers`` is given, else to the file-backed ``log``.
     Each batch skips records at offsets already relayed (saved under
@@ -60,17 +60,24 @@ def start_topic_relay(
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
-    if not routed and destination == source:
+    if route is None and destination == source:
         raise ValueError("the destination topic must differ from the source")
     rows = envelopes.where(F.col("topic") == source)
+    if route is not None:
+        target_col = route.alias("_target")
+        rows = rows.withColumn(
+            "_target",
+            F.when(target_col == F.col("topic"), F.raise_error(F.lit("a record may not be routed to its own topic")).cast("string"))
+            .otherwise(target_col),
+        )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         saved = state.ledger_before(spark, state_dir, batch_id)
         fresh = state.unseen_records(batch, saved).persist()
         try:
-            if routed:
-                out, target = fresh.select("key", "value", "topic"), None
+            if route is not None:
+                out, target = fresh.select("key", "value", F.col("_target").alias("topic")), None
             else:
                 out, target = fresh.select("key", "value"), destination
             if servers:
