@@ -206,11 +206,21 @@ def order_stats_by_region_role(users: DataFrame, orders: DataFrame) -> DataFrame
     return joined.select("region", "role", "orders", "buyers", "min_price", "max_price", "total_price")
 
 
-def approx_buyers_per_year(orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    return orders.groupBy(F.year("deal_date").alias("year")).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct("uid", relative_sd).cast("bigint").alias("buyers"),
+def approx_buyers_per_year(orders: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Exact distinct orders and estimated distinct buyers per deal year.
+
+    Buyers are counted with a mergeable HyperLogLog sketch (``2**lg_config_k``
+    buckets; about 1.6% standard error at 12).  The two counts run as
+    separate aggregations joined on the year: in one aggregation, Spark's
+    rewrite for the exact distinct count would carry a sketch buffer per
+    (year, order) group.  Both read the same ingest, whose shuffle Spark reuses.
+    """
+    year = F.year("deal_date").alias("year")
+    exact = orders.groupBy(year).agg(F.count_distinct("order_id").alias("orders"))
+    estimate = orders.groupBy(year).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_config_k)).alias("buyers")
     )
+    return exact.join(estimate, "year").select("year", "orders", "buyers")
 
 
 def mean_age_by_region(users: DataFrame) -> DataFrame:

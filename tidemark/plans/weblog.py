@@ -188,15 +188,18 @@ def keyword_top_per_engine(lines: DataFrame, engines: DataFrame, k: int = 10) ->
     return ranked.select("engine", "rank", "keyword", "pv")
 
 
-def approx_unique_clients_by_page(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct client addresses per page (HyperLogLog++), with exact page views.
-
-    The sketch merges partially on each executor, so a page requested by
-    millions of clients never gathers its addresses in one task.
+def approx_unique_clients_by_page(lines: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct client addresses per page, with exact page views.
+
+    A HyperLogLog sketch per page (``2**lg_config_k`` buckets; about 1.6%
+    standard error at 12) merges partially on each executor, so a page
+    requested by millions of clients never gathers its addresses in one task.
+    Sketches of pages with few clients stay small and count them almost
+    exactly.
     """
     log = access_log_table(lines).where(F.col("ip").isNotNull() & F.col("page").isNotNull())
     return log.groupBy("page").agg(
-        F.approx_count_distinct("ip", relative_sd).cast("bigint").alias("clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("clients"),
         F.count(F.lit(1)).alias("pv"),
     )
 
