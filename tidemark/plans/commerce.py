@@ -328,16 +328,20 @@ def user_order_report(
         F.min("price").alias("min_price"),
         F.avg("price").cast("double").alias("avg_price"),
     )
+    # one scalar subquery per aggregate, each returning all of its fields
+    b = buyers.select(F.struct("order_count", "buyer_count")).scalar()
+    c = counted.select("order_count").scalar()
+    st = stats.select(F.struct("max_price", "min_price", "avg_price")).scalar()
     return spark.range(1).select(
         F.lit(buyer_year).cast("int").alias("buyer_year"),
-        buyers.select("order_count").scalar().alias("known_orders"),
-        buyers.select("buyer_count").scalar().alias("buyers"),
+        b["order_count"].alias("known_orders"),
+        b["buyer_count"].alias("buyers"),
         F.lit(count_year).cast("int").alias("count_year"),
-        counted.select("order_count").scalar().alias("orders_in_year"),
+        c.alias("orders_in_year"),
         F.lit(stats_uid).cast("bigint").alias("stats_uid"),
-        stats.select("max_price").scalar().alias("max_price"),
-        stats.select("min_price").scalar().alias("min_price"),
-        stats.select("avg_price").scalar().alias("avg_price"),
+        st["max_price"].alias("max_price"),
+        st["min_price"].alias("min_price"),
+        st["avg_price"].alias("avg_price"),
     )
 
 
