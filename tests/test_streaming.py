@@ -206,3 +206,20 @@ def test_backfill_matches_a_batch_by_batch_simulation(spark):
     df = spark.createDataFrame([(a, t_, "h", v) for a, t_, v in rows], WORDS)
     got = {(r.window_start, r.word): r["count"] for r in wordcount.watermarked_word_count_backfill(df).collect()}
     assert got == want
+
+
+def test_backfill_cutoffs_cross_block_boundaries(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(wordcount, "SLOTS_PER_BLOCK", 3)
+    rng = random.Random(5)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for _ in range(200):
+        arrived = base + dt.timedelta(minutes=rng.randrange(0, 600))
+        ts = arrived - dt.timedelta(minutes=rng.choice([0, 1, 3, 45, 130, 400]))
+        rows.append((arrived, ts, rng.choice(["x", "x y", "y  "])))
+    want = _simulate_watermark(rows)
+    df = spark.createDataFrame([(a, t_, "h", v) for a, t_, v in rows], WORDS)
+    got = {(r.window_start, r.word): r["count"] for r in wordcount.watermarked_word_count_backfill(df).collect()}
+    assert got == want
