@@ -223,3 +223,18 @@ def test_backfill_cutoffs_cross_block_boundaries(spark, monkeypatch):
     df = spark.createDataFrame([(a, t_, "h", v) for a, t_, v in rows], WORDS)
     got = {(r.window_start, r.word): r["count"] for r in wordcount.watermarked_word_count_backfill(df).collect()}
     assert got == want
+
+
+def test_generic_batch_reports_reset_every_batch(spark, workdir):
+    from tidemark.plans.textstats import word_counts
+    from tidemark.operators.sql import sql_over_views
+
+    land = Landing(spark, workdir, WORDS)
+    now = dt.datetime(2026, 3, 2)
+    land.add([(now, now, "h", "a b a")])
+    land.add([(now, now, "h", "b c")])
+    out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
+    run_until_done(reports.start_batch_reports(land.stream(), word_counts, out, ckpt, interval=None))
+    stored = spark.read.parquet(out)
+    got = sql_over_views(spark, "SELECT batch_id, word, `count` FROM per_batch", per_batch=stored).collect()
+    assert sorted(tuple(r) for r in got) == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1)]
