@@ -75,7 +75,9 @@ def test_top_k_never_sorts_everything(spark, data):
 def test_named_mean_merges_bounded_partial_states(spark, data):
     text = formatted(commerce.run_mean_price_by_product(spark, data))
     assert "AggregateInPandas" in text or "ArrowAggregatePython" in text
-    assert "pmod(xxhash64" in text
+    scans = [line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]
+    assert len(scans) == 2  # both aggregations read the small written table of partial states
+    assert "order_lines" not in text
 
 
 def test_year_folders_prune_partitions(spark, data):

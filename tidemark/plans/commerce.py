@@ -235,36 +235,38 @@ def mean_age_by_region(users: DataFrame) -> DataFrame:
 
 
 MEAN_PRICE_BY_PRODUCT_QUERY = """
-WITH partials AS (
-    SELECT product_id,
-           sum(price) AS part_sum,
-           count(price) AS part_count,
-           count(order_id) AS part_orders
-    FROM orders_once
-    GROUP BY product_id, pmod(xxhash64(order_id), {buckets})
-), means AS (
-    SELECT product_id, mean(part_sum, part_count) AS mean_price FROM partials GROUP BY product_id
+WITH means AS (
+    SELECT product_id, mean(part_sum, part_count) AS mean_price FROM order_price_partials GROUP BY product_id
 ), counts AS (
-    SELECT product_id, CAST(sum(part_orders) AS BIGINT) AS orders FROM partials GROUP BY product_id
+    SELECT product_id, CAST(sum(part_orders) AS BIGINT) AS orders FROM order_price_partials GROUP BY product_id
 )
 SELECT m.product_id, m.mean_price, c.orders
 FROM means m JOIN counts c ON m.product_id <=> c.product_id
 """
 
 
-def mean_price_by_product(orders: DataFrame, buckets: int = 64) -> DataFrame:
+def mean_price_by_product(orders: DataFrame, scratch: str, buckets: int = 64) -> DataFrame:
     """Mean price per product through the SQL-registered aggregate ``mean``.
 
-    Each order_id counts once.  Built-in aggregates first reduce every product
-    to at most ``buckets`` partial ``(sum, count)`` states (combined map-side),
-    and the named aggregate merges them, so a hot product never lands whole in
-    one task.  Call it on a session of its own (see ``run_mean_price_by_product``)
-    when the caller's SQL relies on the built-in ``mean``.
+    Each order_id counts once.  One pass over the orders reduces every product
+    to at most ``buckets`` partial ``(sum, count)`` states with built-in
+    aggregates (combined map-side) and writes them to ``scratch``; SQL then
+    merges them with the named aggregate, so a hot product never lands whole
+    in one task.  Call it on a session of its own (see
+    ``run_mean_price_by_product``) when the caller's SQL relies on the
+    built-in ``mean``.
     """
     session = orders.sparkSession
+    once = first_line_per_order(orders)
+    partials = once.groupBy("product_id", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket")).agg(
+        F.sum("price").alias("part_sum"),
+        F.count("price").alias("part_count"),
+        F.count("order_id").alias("part_orders"),
+    )
+    partials.write.mode("errorifexists").parquet(scratch)
+    session.read.parquet(scratch).createOrReplaceTempView("order_price_partials")
     register_partial_mean(session, "mean")
-    first_line_per_order(orders).select("order_id", "product_id", "price").createOrReplaceTempView("orders_once")
-    return session.sql(MEAN_PRICE_BY_PRODUCT_QUERY.format(buckets=buckets))
+    return session.sql(MEAN_PRICE_BY_PRODUCT_QUERY)
 
 
 def observed_order_total(orders: DataFrame, sink_dir: str) -> DataFrame:
@@ -402,7 +404,7 @@ def run_mean_age_by_region(spark, data_dir):
 
 def run_mean_price_by_product(spark, data_dir):
     own = spark.newSession()  # keeps the registered ``mean`` out of the caller's session
-    return mean_price_by_product(_orders(own, data_dir))
+    return mean_price_by_product(_orders(own, data_dir), scratch_path(spark, "order_price_partials"))
 
 
 def run_observed_order_total(spark, data_dir):
