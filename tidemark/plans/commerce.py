@@ -190,20 +190,35 @@ def orders_with_user_rows(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_stats_by_region_role(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders, buyers and price range per user region and role, from one pass over the order-user pairs.
+
+    Pairs are first reduced to one row per (order_id, user line), carrying the
+    price of its smallest order line (summed into ``total_price``) and the
+    least and greatest price over all its order lines (for the range); then
+    a single aggregation per (region, role) finishes every column.
+    """
+    from pyspark.sql import Window
+
     pairs = orders_with_user_rows(users, orders)
-    # one price per (order_id, user line): the one from the smallest order line
-    per_pair = first_row_per(
-        pairs, ["order_id", "user_file", "user_line"], ["order_file", "order_line"]
-    ).withColumnRenamed("price", "pair_price")
-    ranges = pairs.groupBy("region", "role").agg(
+    key = ["order_id", "user_file", "user_line"]
+    ordered = Window.partitionBy(*key).orderBy("order_file", "order_line")
+    whole = Window.partitionBy(*key)
+    per_pair = (
+        pairs.select(
+            *key, "uid", "region", "role", "price",
+            F.row_number().over(ordered).alias("_pick"),
+            F.min("price").over(whole).alias("pair_min"),
+            F.max("price").over(whole).alias("pair_max"),
+        )
+        .where("_pick = 1")
+    )
+    return per_pair.groupBy("region", "role").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("uid").alias("buyers"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+        F.min("pair_min").alias("min_price"),
+        F.max("pair_max").alias("max_price"),
+        F.sum("price").cast("decimal(22,2)").alias("total_price"),
     )
-    totals = per_pair.groupBy("region", "role").agg(F.sum("pair_price").cast("decimal(22,2)").alias("total_price"))
-    joined = ranges.join(totals, ["region", "role"], "inner")
-    return joined.select("region", "role", "orders", "buyers", "min_price", "max_price", "total_price")
 
 
 def approx_buyers_per_year(orders: DataFrame, lg_config_k: int = 12) -> DataFrame:

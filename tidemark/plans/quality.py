@@ -12,28 +12,32 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.commerce import ingest_orders, ingest_users
 from tidemark.plans.population import SENTINEL, ingest_people
-from tidemark.plans.posts import load_posts
+from tidemark.operators.dedup import one_row_per
+from tidemark.operators.once import computed_once
 from tidemark.sources.tables import load
 
 
-def _per_file(table: str, lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    total = lines.select("file_name", "line_no").distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    bad = rejected.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
-    joined = total.join(bad, "file_name", "left")
-    return joined.select(
-        F.lit(table).alias("table"), "file_name", "lines", F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")
+def _per_file(table: str, flagged: DataFrame, rejected) -> DataFrame:
+    """Lines and rejected lines per file, from a table with one row per distinct line."""
+    counts = flagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(rejected).alias("rejected")
     )
+    return counts.select(F.lit(table).alias("table"), "file_name", "lines", "rejected")
 
 
 def ingest_rejects(people: DataFrame, users: DataFrame, orders: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per input table and landing file: distinct lines and lines set aside by ingest."""
-    parsed_people = ingest_people(people)
+    """Per input table and landing file: distinct lines and lines set aside by ingest (one pass each)."""
     sentinel = (F.col("id") == SENTINEL[0]) & (F.col("gender") == SENTINEL[1]) & (F.col("height") == SENTINEL[2])
+    post_lines = computed_once(
+        one_row_per(posts.select("file_name", "line_no", "value")),
+        ["file_name", "line_no"],
+        {"_bad": (F.col("value") != "") & F.json_object_keys(F.col("value")).isNull()},
+    )
     parts = [
-        _per_file("people_lines", people, parsed_people.where(sentinel)),
-        _per_file("user_lines", users, ingest_users(users).rejects),
-        _per_file("order_lines", orders, ingest_orders(orders).rejects),
-        _per_file("tweet_lines", posts, load_posts(posts).rejects),
+        _per_file("people_lines", ingest_people(people), sentinel),
+        _per_file("user_lines", ingest_users(users, tagged=True), ~F.col("accepted")),
+        _per_file("order_lines", ingest_orders(orders, tagged=True), ~F.col("accepted")),
+        _per_file("tweet_lines", post_lines, F.col("_bad")),
     ]
     out = parts[0]
     for p in parts[1:]:
