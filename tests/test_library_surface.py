@@ -1,6 +1,5 @@
 """File sources and sinks, row operators, generic ingest and the sample generators."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
