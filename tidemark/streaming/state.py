@@ -32,8 +32,22 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
+SNAPSHOT_SCHEMA = "topic string, partition int, next_offset bigint, processed bigint"
+
+
 def ledger_before(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
-    """The newest saved offsets older than ``batch_id``: ``topic, partition, next_offset, processed``."""
+    """The newest saved offsets older than ``batch_id``: ``topic, partition, next_offset, processed``.
+
+    Batch ids of a checkpointed stream are consecutive and every batch saves a
+    snapshot, so this reads the single snapshot of batch ``batch_id - 1``;
+    only when that one is missing (the first batch, or a new checkpoint over
+    an old ledger) does it look through all saved snapshots.
+    """
+    if batch_id > 0:
+        try:
+            return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{ledger_dir}/batch_id={batch_id - 1}")
+        except AnalysisException:
+            pass
     saved = read_or_empty(spark, ledger_dir, LEDGER_SCHEMA).where(F.col("batch_id") < batch_id)
     latest = saved.groupBy("topic", "partition").agg(
         F.max_by(F.struct("next_offset", "processed"), "batch_id").alias("s")
