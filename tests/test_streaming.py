@@ -82,10 +82,10 @@ def test_running_counts_survive_a_restart(spark, workdir):
     land.add([(now, now, "h", "a b a")])
     land.add([(now, now, "h", "b c")])
     run_until_done(wordcount.start_running_word_count(land.stream(), out, ckpt, interval=None))
-    assert dict(spark.read.parquet(out).collect()) == {"a": 2, "b": 2, "c": 1}
+    assert dict(wordcount.read_running_word_count(spark, out).collect()) == {"a": 2, "b": 2, "c": 1}
     land.add([(now, now, "h", "c")])
     run_until_done(wordcount.start_running_word_count(land.stream(), out, ckpt, interval=None))
-    assert dict(spark.read.parquet(out).collect()) == {"a": 2, "b": 2, "c": 2}
+    assert dict(wordcount.read_running_word_count(spark, out).collect()) == {"a": 2, "b": 2, "c": 2}
 
 
 def _envelope(topic, partition, offset, value):
