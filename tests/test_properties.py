@@ -79,3 +79,24 @@ def test_hot_buyer_join_keeps_every_pair(spark):
     stats = {(r.region, r.role): r for r in commerce.order_stats_by_region_role(
         commerce.ingest_users(users).rows, commerce.ingest_orders(orders).rows).collect()}
     assert stats[("REG001", "ROLE001")].orders == 1000 and stats[("REG001", "ROLE002")].orders == 1000
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from tidemark.plans import agent, messages, textstats
+
+    d = sf_dir("odd")
+    jobs = [
+        weblog.run_hourly_pv_by_device,
+        messages.run_audit_actions_by_user,
+        agent.run_agent_event_times,
+        textstats.run_error_lines_by_host_window,
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [_rows(job(spark, d)) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = [_rows(job(spark, d)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
