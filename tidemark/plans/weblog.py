@@ -38,7 +38,7 @@ def access_log_table(lines: DataFrame) -> DataFrame:
     return one_row_per(parsed)
 
 
-ATTRIBUTES = ("ip", "page", "engine", "keyword", "device")
+ATTRIBUTES = ("ip", "page", "engine", "keyword", "device")  # fields traffic_report needs
 
 
 def attributed_log(
@@ -57,6 +57,7 @@ def attributed_log(
         "ip": W.client_ip(value),
         "page": W.page(value),
         "device": W.device_class(W.agent(value)),
+        "request_time": W.request_time(value),
     }
     cols = {f: parsed_cols[f] for f in fields if f in parsed_cols}
     if wants_engine:
@@ -176,6 +177,16 @@ def hourly_pv_by_device(lines: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("pv"))
 
 
+def hourly_pv_by_engine(lines: DataFrame, engines: DataFrame) -> DataFrame:
+    """Page views per UTC hour of request time and search engine (lines with both only)."""
+    log = attributed_log(lines, engines, fields=("engine", "request_time")).where(
+        F.col("engine").isNotNull() & F.col("request_time").isNotNull()
+    )
+    return log.groupBy(
+        codec.utc_floor(F.col("request_time"), codec.HOUR_MICROS).alias("hour_start"), "engine"
+    ).agg(F.count(F.lit(1)).alias("pv"))
+
+
 def keyword_top_per_engine(lines: DataFrame, engines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent keywords of each engine (ties by keyword, binary order)."""
     counts = (
@@ -273,6 +284,10 @@ def run_hourly_pv_by_device(spark, data_dir):
     return hourly_pv_by_device(_log(spark, data_dir))
 
 
+def run_hourly_pv_by_engine(spark, data_dir):
+    return hourly_pv_by_engine(_log(spark, data_dir), _engines(spark, data_dir))
+
+
 def run_keyword_top_per_engine(spark, data_dir):
     return keyword_top_per_engine(_log(spark, data_dir), _engines(spark, data_dir))
 

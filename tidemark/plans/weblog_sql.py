@@ -85,6 +85,12 @@ SELECT to_timestamp((epoch_us(request_time) // 3600000000) * 3600) AS hour_start
 FROM log WHERE request_time IS NOT NULL GROUP BY ALL
 """
 
+HOURLY_PV_BY_ENGINE_SQL = ATTRIBUTED_LOG_CTE + """
+SELECT to_timestamp((epoch_us(request_time) // 3600000000) * 3600) AS hour_start,
+       engine, CAST(count(*) AS BIGINT) AS pv
+FROM log WHERE request_time IS NOT NULL AND engine IS NOT NULL GROUP BY ALL
+"""
+
 KEYWORD_TOP_PER_ENGINE_SQL = ATTRIBUTED_LOG_CTE + """
 SELECT engine, CAST(rank AS INTEGER) AS rank, keyword, pv FROM (
     SELECT engine, keyword, pv,
