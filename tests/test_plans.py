@@ -86,3 +86,18 @@ def test_year_folders_prune_partitions(spark, data):
     one_year = stored.where(F.col("year") == 2014)
     assert "PartitionFilters: [isnotnull(year" in formatted(one_year)
     assert one_year.count() == orders.where(F.year("deal_date") == 2014).count()
+
+
+def test_parsing_stays_inside_whole_stage_code_generation(spark, data):
+    import re
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the static plan shows codegen stages
+    try:
+        plan_text = commerce.run_ingest_orders(spark, data)._jdf.queryExecution().executedPlan().toString()
+        log_text = weblog.run_traffic_report(spark, data)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert re.search(r"\*\(\d+\) Generate inline", plan_text)
+    assert re.search(r"\*\(\d+\) Filter", plan_text)
+    assert re.search(r"\*\(\d+\) Generate inline", log_text)
