@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import exact_dedup, packing, quality, secrets, simhash
+from tidemark.llm import exact_dedup, packing, quality_rules, secrets, simhash
 from tidemark.llm.written import written
 from tidemark.sources.tables import load
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with the labelled documents of ``sf_dir`` as the trusted ones."""
-    return quality.good_documents(docs, load(spark, sf_dir, "labels"))
+    return quality_rules.good_documents(docs, load(spark, sf_dir, "labels"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

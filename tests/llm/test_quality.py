@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from tidemark.llm import quality
+from tidemark.llm import quality_rules as quality
 
 
 def brute(text):
