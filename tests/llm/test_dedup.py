@@ -31,7 +31,7 @@ def brute_groups(prints, max_bits):
 def test_digest_index_keeps_largest_id_and_remembers(spark):
     docs = spark.createDataFrame(ODD, SCHEMA)
     index = exact_dedup.new_index(spark)
-    rows = index.add(docs).collect()
+    rows = index.add(docs, "first").collect()
     assert len(rows) == len(ODD)
     by_text = defaultdict(list)
     for doc_id, text, *_ in ODD:
@@ -41,6 +41,7 @@ def test_digest_index_keeps_largest_id_and_remembers(spark):
         assert r.group_size == len(ids)
         assert r.keep_id == max((i for i in ids if i is not None), default=None)
     assert sum(r.kept for r in rows) == len(by_text)
+    assert sorted(map(str, index.add(docs, "first").collect())) == sorted(map(str, rows))
     again = index.add(docs.union(spark.createDataFrame([(7, "new text", "", 0)], SCHEMA))).where("kept").collect()
     assert [r.doc_id for r in again] == [7]
     assert spark.read.parquet(index.path).count() == len(by_text) + 1
