@@ -18,12 +18,12 @@ def texts():
 
 
 @pytest.mark.parametrize("direct, memory", [(1 << 24, 1 << 26), (0, 16)])
-@pytest.mark.parametrize("depth", [6, 1000])
-def test_against_sorting(monkeypatch, direct, memory, depth):
+@pytest.mark.parametrize("depth, kind", [(6, np.uint16), (1000, np.uint16), (1000, np.int64)])
+def test_against_sorting(monkeypatch, direct, memory, depth, kind):
     monkeypatch.setattr(suffix_order, "DIRECT_SYMBOLS", direct)  # 0: every level is induced
     monkeypatch.setattr(suffix_order, "MEMORY_BYTES", memory)  # 16: all but the shortest parts go to disk
     for text in texts():
-        order, shared = SuffixOrder(np.array(text), depth).sort()
+        order, shared = SuffixOrder(np.array(text, kind), depth).sort()
         want = sorted(range(len(text)), key=lambda i: text[i:])
         assert sorted(order) == sorted(want)
         cut = [text[i : i + depth] for i in order]

@@ -59,6 +59,9 @@ class SuffixOrder:
 
     def __init__(self, text: np.ndarray, depth: int):
         self.text, self.depth = text, depth
+        wide = text.astype(np.uint64) if text.dtype == np.uint16 else np.zeros(0, np.uint64)
+        # Four short symbols in one number, to compare them at once.
+        self.fours = sum((wide[k : len(wide) - 3 + k] << np.uint64(16 * k) for k in range(4)), np.uint64(0)) if len(wide) > 3 else wide[:0]
         steps = np.diff(text.astype(np.int64))
         changes = np.where(steps != 0, np.arange(len(steps)), len(steps))
         self.run_end = np.append(np.minimum.accumulate(changes[::-1])[::-1], len(steps)).astype(np.int32)
@@ -68,14 +71,14 @@ class SuffixOrder:
     def shared_prefix(self, a: np.ndarray, b: np.ndarray, most: np.ndarray | int) -> np.ndarray:
         """How many symbols, up to ``most``, the suffixes at ``a`` and ``b`` have in common."""
         most = np.broadcast_to(np.minimum(most, len(self.text) - np.maximum(a, b)), a.shape)
-        length, open_ = np.zeros(len(a), np.int32), np.flatnonzero(most > 0)
-        step = 0
-        while len(open_):
-            equal = self.text[a[open_] + step] == self.text[b[open_] + step]
-            step += 1
-            open_ = open_[equal]
-            length[open_] = step
-            open_ = open_[most[open_] > step]
+        length = np.zeros(len(a), np.int32)
+        for symbols, width in ((self.fours, 4), (self.text, 1)):
+            open_ = np.flatnonzero(most - length >= width) if len(symbols) else []
+            while len(open_):
+                at = length[open_]
+                open_ = open_[symbols[a[open_] + at] == symbols[b[open_] + at]]
+                length[open_] += width
+                open_ = open_[most[open_] - length[open_] >= width]
         return length
 
     def _hand_on(self, queues: dict[int, _Queue], pending: np.ndarray, places: np.ndarray, shared: np.ndarray, rising: bool) -> None:
