@@ -58,21 +58,32 @@ class SuffixOrder:
     """
 
     def __init__(self, text: np.ndarray, depth: int):
+        if text.dtype == np.uint16 and np.count_nonzero(used := np.bincount(text)) <= 256:
+            text = (np.cumsum(used > 0) - 1).astype(np.uint8)[text]  # same order, half the size
         self.text, self.depth = text, depth
-        wide = text.astype(np.uint64) if text.dtype == np.uint16 else np.zeros(0, np.uint64)
-        # Four short symbols in one number, to compare them at once.
-        self.fours = sum((wide[k : len(wide) - 3 + k] << np.uint64(16 * k) for k in range(4)), np.uint64(0)) if len(wide) > 3 else wide[:0]
+        self.packed, self.width = self._packed()
         steps = np.diff(text.astype(np.int64))
         changes = np.where(steps != 0, np.arange(len(steps)), len(steps))
         self.run_end = np.append(np.minimum.accumulate(changes[::-1])[::-1], len(steps)).astype(np.int32)
         self.rising = np.append(steps, 1)[self.run_end] > 0
         self.seeds = (np.flatnonzero(self.rising[1:] & ~self.rising[:-1]) + 1).astype(np.int32)
 
+    def _packed(self) -> tuple[np.ndarray, int]:
+        """For every place the next short symbols as one number, to compare them at once, and how many."""
+        size = self.text.dtype.itemsize
+        width = 8 // size
+        if width == 1 or len(self.text) < width:
+            return np.zeros(0, np.uint64), width
+        packed = np.zeros(len(self.text) - width + 1, np.uint64)
+        for k in range(width):
+            packed |= self.text[k : k + len(packed)].astype(np.uint64) << np.uint64(8 * size * k)
+        return packed, width
+
     def shared_prefix(self, a: np.ndarray, b: np.ndarray, most: np.ndarray | int) -> np.ndarray:
         """How many symbols, up to ``most``, the suffixes at ``a`` and ``b`` have in common."""
         most = np.broadcast_to(np.minimum(most, len(self.text) - np.maximum(a, b)), a.shape)
         length = np.zeros(len(a), np.int32)
-        for symbols, width in ((self.fours, 4), (self.text, 1)):
+        for symbols, width in ((self.packed, self.width), (self.text, 1)):
             open_ = np.flatnonzero(most - length >= width) if len(symbols) else []
             while len(open_):
                 at = length[open_]
@@ -89,6 +100,10 @@ class SuffixOrder:
         symbols = self.text[before[at]]
         order = np.argsort(symbols, kind="stable")
         names, starts = np.unique(symbols[order], return_index=True)
+        if not self.measured:
+            for name, chosen in zip(names.tolist(), np.split(at[order], starts[1:])):
+                queues.setdefault(name, _Queue()).add(before[chosen], shared[chosen])
+            return
         least = shared.min() if len(shared) else self.depth
         left = np.minimum(pending, least)
         for name, chosen in zip(names.tolist(), np.split(at[order], starts[1:])):
@@ -103,8 +118,12 @@ class SuffixOrder:
         """Shared prefix of a falling and a rising suffix with the same first symbol: the shorter run."""
         return int(min(self.run_end[p] - p + 1 for p in (a[0], b[0])))
 
-    def induce(self, seeds: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All suffixes in order with their shared prefixes, from the sorted ``seeds`` and theirs."""
+    def induce(self, seeds: np.ndarray, shared: np.ndarray, measured: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """All suffixes in order with their shared prefixes, from the sorted ``seeds`` and theirs.
+
+        Without ``measured`` only the order is worked out.
+        """
+        self.measured = measured
         top = int(self.text.max()) + 1
         first = self.text[seeds]
         cuts = np.searchsorted(first, np.arange(top + 1))
@@ -151,7 +170,7 @@ class SuffixOrder:
     def _names(self) -> tuple[np.ndarray, int]:
         """Ranks of the stretches from seed to seed, in text order, and how many ranks there are."""
         by_symbol = self.seeds[np.argsort(self.text[self.seeds], kind="stable")]
-        order = self.induce(by_symbol, np.zeros(len(by_symbol), np.int32))[0]
+        order = self.induce(by_symbol, np.zeros(len(by_symbol), np.int32), False)[0]
         place = np.full(len(self.text), -1, np.int32)
         place[self.seeds] = np.arange(len(self.seeds))
         order = order[place[order] >= 0]
