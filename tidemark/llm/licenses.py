@@ -108,6 +108,8 @@ def file_licenses(files: DataFrame) -> DataFrame:
         folders.select("folder", F.posexplode(F.array_distinct(above)).alias("depth", "above")).join(stated, "above")
         .groupBy("folder").agg(F.max_by("given", "depth").alias("given"))
     )
+    # Written, so that the join below shuffles both sides and can split a folder with very many files.
+    nearest = written(nearest, "inherited-licences")
     return (
         files.select("path", _parent(F.col("path")).alias("folder"))
         .join(own, "path", "left").join(nearest, "folder", "left")
