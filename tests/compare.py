@@ -37,9 +37,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("num", round(v, 6))
+        return ("num", v)
     if isinstance(v, decimal.Decimal):
-        return ("num", round(float(v), 6))
+        return ("num", float(v))
     if isinstance(v, int) and not isinstance(v, bool):
         return ("num", float(v))
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -53,8 +53,24 @@ def _norm(v):
     return ("v", v)
 
 
+def _rounded(v):
+    """``v`` with six significant digits, to bring rows that differ in the last bits into one order."""
+    if isinstance(v, tuple):
+        return tuple(_rounded(x) for x in v)
+    return f"{v:.6g}" if isinstance(v, float) else v
+
+
 def normalized(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: repr(_rounded(r)))
+
+
+def same(a, b) -> bool:
+    """Equal, but for the last bits of floating-point sums."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12)
+    return a == b
 
 
 def spark_rows(df) -> list:
@@ -70,4 +86,4 @@ def assert_same(df, data_dir: str, sql: str) -> None:
     want = duck_rows(data_dir, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference: spark {a} duckdb {b}"
+        assert same(a, b), f"first difference: spark {a} duckdb {b}"

@@ -238,3 +238,13 @@ def test_generic_batch_reports_reset_every_batch(spark, workdir):
     stored = spark.read.parquet(out)
     got = sql_over_views(spark, "SELECT batch_id, word, `count` FROM per_batch", per_batch=stored).collect()
     assert sorted(tuple(r) for r in got) == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1)]
+
+
+def test_offset_consumer_goes_on_under_a_new_checkpoint(spark, workdir):
+    land, out = Landing(spark, workdir, ENVELOPE), f"{workdir}/out"
+    land.add([_envelope("t", 0, i, "x") for i in range(30)])
+    run_until_done(reports.start_offset_tracking_consumer(land.stream(), out, f"{workdir}/first", interval=None))
+    land.add([_envelope("t", 0, i, "x") for i in range(28, 35)])
+    run_until_done(reports.start_offset_tracking_consumer(land.stream(), out, f"{workdir}/second", interval=None))
+    assert [tuple(r) for r in reports.saved_offsets(spark, out).collect()] == [("t", 0, 35, 35)]
+    assert sum(r.records for r in reports.batch_counts(spark, out).collect()) == 35

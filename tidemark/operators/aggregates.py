@@ -45,12 +45,13 @@ def register_partial_mean(spark: SparkSession, name: str = "mean") -> None:
     """Register ``name(partial_sum, partial_count)`` as an aggregate callable from SQL.
 
     The merge merges ``(sum, count)`` states into a mean and returns NULL (never
-    NaN) when nothing was counted.  It is defined here, not at module level, so
+    NaN) when nothing was counted.  States without a sum count nothing, so
+    ``name(value, 1)`` is the mean of the values that are not NULL.  It is defined here, not at module level, so
     it ships to executors by value and needs no package installed there.
     """
 
     def mean_of_partials(total: pd.Series, count: pd.Series) -> float:
-        n = count.sum()
+        n = count[total.notna()].sum()
         if not n:
             return None
         return float(sum(total.dropna()) / n)

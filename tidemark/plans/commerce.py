@@ -145,6 +145,11 @@ def user_orders(users: DataFrame, orders: DataFrame, uid: int = 1) -> DataFrame:
     return first_line_per_order(mine).select("order_id", "product_id", "price", "uid")
 
 
+def _mean_price():
+    """The mean as a double; the average of a decimal would keep six places only."""
+    return F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("avg_price")
+
+
 def user_price_stats(users: DataFrame, orders: DataFrame, uid: int = 10) -> DataFrame:
     """Greatest, least and mean price of one known user; no row when the user has no orders."""
     return (
@@ -153,7 +158,7 @@ def user_price_stats(users: DataFrame, orders: DataFrame, uid: int = 10) -> Data
         .agg(
             F.max("price").alias("max_price"),
             F.min("price").alias("min_price"),
-            F.avg("price").cast("double").alias("avg_price"),
+            _mean_price(),
         )
     )
 
@@ -343,7 +348,7 @@ def user_order_report(
     stats = user_orders(users, orders, stats_uid).agg(
         F.max("price").alias("max_price"),
         F.min("price").alias("min_price"),
-        F.avg("price").cast("double").alias("avg_price"),
+        _mean_price(),
     )
     # one scalar subquery per aggregate, each returning all of its fields
     b = buyers.select(F.struct("order_count", "buyer_count")).scalar()

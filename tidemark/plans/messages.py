@@ -24,17 +24,18 @@ from tidemark.sources.topics import EARLIEST, ENVELOPE_COLUMNS, LATEST, TopicLog
 
 CHAT_TOPICS = ("chat-en", "chat-intl")
 AUDIT_TOPIC = "audit-log"
+_UNKEYED = [c for c in ENVELOPE_COLUMNS if c not in RECORD_KEY]
 
 
-def records(envelope: DataFrame) -> DataFrame:
-    """Each record once."""
-    return one_row_per(envelope, RECORD_KEY)
+def records(envelope: DataFrame, *columns: str) -> DataFrame:
+    """Each record once, with the named columns beside its key (all when none is named)."""
+    return one_row_per(envelope.select(*RECORD_KEY, *columns) if columns else envelope, RECORD_KEY)
 
 
 def decode_messages(envelope: DataFrame) -> DataFrame:
     """String key and value (UTF-8, invalid bytes replaced); NULL stays NULL."""
     return computed_once(
-        records(envelope),
+        records(envelope, "timestamp", "key", "value"),
         ["topic", "partition", "offset", "timestamp"],
         {"key": utf8_text(F.col("key")), "value": utf8_text(F.col("value"))},
     )
@@ -42,7 +43,7 @@ def decode_messages(envelope: DataFrame) -> DataFrame:
 
 def message_headers(envelope: DataFrame) -> DataFrame:
     """One row per header entry with its 0-based position; records without headers give none."""
-    return records(envelope).select(
+    return records(envelope, "headers").select(
         "topic", "partition", "offset", F.posexplode("headers").alias("position", "h")
     ).select(
         "topic",
@@ -56,19 +57,19 @@ def message_headers(envelope: DataFrame) -> DataFrame:
 
 def subscribe(envelope: DataFrame, topics: Sequence[str] = CHAT_TOPICS) -> DataFrame:
     """Records of the named topics (exact names), envelope columns unchanged."""
-    return records(envelope.where(F.col("topic").isin(list(topics)))).select(*ENVELOPE_COLUMNS)
+    return records(envelope.where(F.col("topic").isin(list(topics))), *_UNKEYED).select(*ENVELOPE_COLUMNS)
 
 
 def topic_pattern(envelope: DataFrame, pattern: str = "chat-.*") -> DataFrame:
     """Records of topics whose whole name matches ``pattern``."""
     anchored = f"^(?:{pattern})$"
-    return records(envelope.where(F.col("topic").rlike(anchored))).select(*ENVELOPE_COLUMNS)
+    return records(envelope.where(F.col("topic").rlike(anchored)), *_UNKEYED).select(*ENVELOPE_COLUMNS)
 
 
 def topic_snapshot(envelope: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
     """All records of ``topics`` (all when None), with decoded key and value text."""
     src = envelope if topics is None else envelope.where(F.col("topic").isin(list(topics)))
-    return records(src).select(
+    return records(src, "timestamp", "key", "value").select(
         "topic",
         "partition",
         "offset",
@@ -96,8 +97,8 @@ def topic_offset_range(
     if not isinstance(start, Mapping) and not isinstance(end, Mapping) and not markers & set(specs):
         # plain bounds: a filter on the scan, which Parquet can use to skip data
         bounded = envelope.where((F.col("topic") == topic) & (F.col("offset") >= start) & (F.col("offset") < end))
-        return records(bounded).select("topic", "partition", "offset", "key", "value")
-    rows = records(envelope.where(F.col("topic") == topic))
+        return records(bounded, "key", "value").select("topic", "partition", "offset", "key", "value")
+    rows = records(envelope.where(F.col("topic") == topic), "key", "value")
     extent = rows.groupBy("partition").agg(
         F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_after_last")
     )
@@ -152,7 +153,7 @@ def merge_streams(*streams: DataFrame) -> DataFrame:
     merged = streams[0]
     for s in streams[1:]:
         merged = merged.unionByName(s)
-    return records(merged).select("topic", "partition", "offset", utf8_text(F.col("value")).alias("value"))
+    return records(merged, "value").select("topic", "partition", "offset", utf8_text(F.col("value")).alias("value"))
 
 
 def receiver_union(envelope: DataFrame, topics: Sequence[str] = CHAT_TOPICS, consumers: int = 3) -> DataFrame:
@@ -164,13 +165,13 @@ def copy_topic(envelope: DataFrame, log: TopicLog, source: str = AUDIT_TOPIC, ta
     """Write every record of ``source`` (key and value) to ``target``; return ``target`` read back."""
     if target == source:
         raise ValueError("the target topic must differ from the source")
-    log.write(records(envelope.where(F.col("topic") == source)).select("key", "value"), target)
+    log.write(records(envelope.where(F.col("topic") == source), "key", "value").select("key", "value"), target)
     return log.read(envelope.sparkSession, [target]).select("topic", "key", "value")
 
 
 def route_topics(envelope: DataFrame, log: TopicLog, prefix: str = "copy-") -> DataFrame:
     """Write each record to ``prefix + its topic``; return the written topics read back."""
-    routed = records(envelope).select("key", "value", F.concat(F.lit(prefix), F.col("topic")).alias("topic"))
+    routed = records(envelope, "key", "value").select("key", "value", F.concat(F.lit(prefix), F.col("topic")).alias("topic"))
     log.write(routed)
     stored = log.read(envelope.sparkSession)
     return stored.where(F.col("topic").startswith(prefix)).select("topic", "key", "value")

@@ -30,11 +30,32 @@ def ingest_people(lines: DataFrame) -> DataFrame:
     The split and the typed fields are separate projections, so each is
     evaluated once per line.
     """
-    split = lines.select("file_name", "line_no", blank_fields(F.col("value")).alias("_fields"))
+    ok, typed = _typed_people(lines, [])
+    parsed = computed_once(
+        typed,
+        ["file_name", "line_no"],
+        {
+            "id": F.when(ok, F.col("_id")).otherwise(F.lit(SENTINEL[0]).cast("bigint")),
+            "gender": F.when(ok, F.col("_gender")).otherwise(F.lit(SENTINEL[1])),
+            "height": F.when(ok, F.col("_height")).otherwise(F.lit(SENTINEL[2])).cast("int"),
+        },
+    )
+    return one_row_per(parsed)
+
+
+def people_rejects(lines: DataFrame) -> DataFrame:
+    """The distinct lines that :func:`ingest_people` replaces by the sentinel, unchanged."""
+    ok, typed = _typed_people(lines, ["value"])
+    return one_row_per(typed.where(~ok).select("file_name", "line_no", "value"))
+
+
+def _typed_people(lines: DataFrame, keep: list[str]):
+    """Whether a line is well formed, as an expression over the typed fields, and those fields."""
+    split = lines.select("file_name", "line_no", F.coalesce(F.col("value"), F.lit("")).alias("value")).withColumn("_fields", blank_fields(F.col("value")))
     fields = F.col("_fields")
     typed = computed_once(
         split,
-        ["file_name", "line_no"],
+        ["file_name", "line_no", *keep],
         {
             "_n": F.size(fields),
             "_id": integer_or_null(field(fields, 1), "bigint"),
@@ -43,16 +64,7 @@ def ingest_people(lines: DataFrame) -> DataFrame:
         },
     )
     ok = (F.col("_n") == 3) & F.col("_id").isNotNull() & F.col("_height").isNotNull()
-    parsed = computed_once(
-        typed,
-        ["file_name", "line_no"],
-        {
-            "id": F.when(ok, F.col("_id")).otherwise(F.lit(SENTINEL[0]).cast("bigint")),
-            "gender": F.when(ok, F.col("_gender")).otherwise(F.lit(SENTINEL[1])),
-            "height": F.when(ok, F.col("_height")).otherwise(F.lit(SENTINEL[2])).cast("int"),
-        },
-    )
-    return one_row_per(parsed)
+    return ok, typed
 
 
 def _is_sentinel():

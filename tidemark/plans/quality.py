@@ -7,11 +7,15 @@ lines become the sentinel row.  Empty post lines are skipped, not set aside.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.plans.commerce import ingest_orders, ingest_users
-from tidemark.plans.population import SENTINEL, ingest_people
+from tidemark.plans.population import SENTINEL, ingest_people, people_rejects
+from tidemark.plans.posts import is_one_object, load_posts
+from tidemark.session import scratch_path
 from tidemark.operators.dedup import one_row_per
 from tidemark.operators.once import computed_once
 from tidemark.sources.tables import load
@@ -31,7 +35,7 @@ def ingest_rejects(people: DataFrame, users: DataFrame, orders: DataFrame, posts
     post_lines = computed_once(
         one_row_per(posts.select("file_name", "line_no", "value")),
         ["file_name", "line_no"],
-        {"_bad": (F.col("value") != "") & F.json_object_keys(F.col("value")).isNull()},
+        {"_bad": (F.col("value") != "") & ~is_one_object(F.col("value"))},
     )
     parts = [
         _per_file("people_lines", ingest_people(people), sentinel),
@@ -45,6 +49,26 @@ def ingest_rejects(people: DataFrame, users: DataFrame, orders: DataFrame, posts
     return out
 
 
+def quarantined_lines(people: DataFrame, users: DataFrame, orders: DataFrame, posts: DataFrame) -> DataFrame:
+    """Every line that an ingest job sets aside, unchanged, with the table it came from."""
+    rejects = {
+        "people_lines": people_rejects(people),
+        "user_lines": ingest_users(users).rejects,
+        "order_lines": ingest_orders(orders).rejects,
+        "tweet_lines": load_posts(posts).rejects,
+    }
+    parts = [df.select(F.lit(table).alias("table"), "file_name", "line_no", "value") for table, df in rejects.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def run_quarantined_lines(spark, data_dir):
+    """Store the lines set aside from all four inputs and return the stored table."""
+    inputs = [load(spark, data_dir, t) for t in ("people_lines", "user_lines", "order_lines", "tweet_lines")]
+    path = scratch_path(spark, "quarantine")
+    quarantined_lines(*inputs).write.partitionBy("table").parquet(path)
+    return spark.read.parquet(path).select("table", "file_name", "line_no", "value")
+
+
 def run_ingest_rejects(spark, data_dir):
     return ingest_rejects(
         load(spark, data_dir, "people_lines"),

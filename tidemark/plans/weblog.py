@@ -27,14 +27,10 @@ from tidemark.sources.tables import load
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
 
 
-def access_log_table(lines: DataFrame) -> DataFrame:
-    """One row per line: ``ip, page, referrer, agent`` cut from the raw text."""
-    value = F.col("value")
-    parsed = computed_once(
-        lines,
-        ["file_name", "line_no"],
-        {"ip": W.client_ip(value), "page": W.page(value), "referrer": W.referrer(value), "agent": W.agent(value)},
-    )
+def access_log_table(lines: DataFrame, fields: Sequence[str] = ("ip", "page", "referrer", "agent")) -> DataFrame:
+    """One row per line with the wanted ``fields`` cut from the raw text; only those are shuffled."""
+    cut = {"ip": W.client_ip, "page": W.page, "referrer": W.referrer, "agent": W.agent}
+    parsed = computed_once(lines, ["file_name", "line_no"], {f: cut[f](F.col("value")) for f in fields})
     return one_row_per(parsed)
 
 
@@ -138,11 +134,11 @@ def pv_total(lines: DataFrame) -> DataFrame:
 
 def pv_by_ip(lines: DataFrame) -> DataFrame:
     """Page views per client address, highest first, ties by address."""
-    return _count_by(access_log_table(lines), "ip").orderBy(F.desc("pv"), F.asc("ip"))
+    return _count_by(access_log_table(lines, ["ip"]), "ip").orderBy(F.desc("pv"), F.asc("ip"))
 
 
 def pv_by_page(lines: DataFrame) -> DataFrame:
-    return _count_by(access_log_table(lines), "page")
+    return _count_by(access_log_table(lines, ["page"]), "page")
 
 
 def pv_by_search_engine(lines: DataFrame, engines: DataFrame) -> DataFrame:
@@ -208,7 +204,7 @@ def approx_unique_clients_by_page(lines: DataFrame, lg_config_k: int = 12) -> Da
     Sketches of pages with few clients stay small and count them almost
     exactly.
     """
-    log = access_log_table(lines).where(F.col("ip").isNotNull() & F.col("page").isNotNull())
+    log = access_log_table(lines, ["ip", "page"]).where(F.col("ip").isNotNull() & F.col("page").isNotNull())
     return log.groupBy("page").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("clients"),
         F.count(F.lit(1)).alias("pv"),

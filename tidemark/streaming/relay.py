@@ -71,9 +71,11 @@ def start_topic_relay(
             .otherwise(target_col),
         )
 
+    ledger = state.run_dir(state_dir, checkpoint)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        saved = state.ledger_before(spark, state_dir, batch_id)
+        saved = state.ledger_before(spark, ledger, batch_id)
         fresh = state.unseen_records(batch, saved).persist()
         try:
             if route is not None:
@@ -84,7 +86,7 @@ def start_topic_relay(
                 kafka_write(out, servers, target)
             else:
                 log.write(out, target)
-            state.advance_ledger(saved, fresh, state_dir, batch_id)
+            state.advance_ledger(saved, fresh, ledger, batch_id)
         finally:
             fresh.unpersist()
 

@@ -6,10 +6,16 @@ instead of adding to it.  The offset ledger stores one full snapshot of
 ``(topic, partition, next_offset, processed)`` per batch; batch ``n`` reads
 the newest snapshot older than ``n``, so replaying it gives the same result.
 The ledger has one row per topic-partition, so it stays small.
+
+Batch ids start at 0 again when a stream gets a new checkpoint.  Outputs and
+snapshots are therefore kept apart by ``run=<checkpoint>``, and the first
+batch of a run goes on from the highest offsets any earlier run saved.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.broadcast import broadcast_if_small
 from tidemark.operators.dedup import RECORD_KEY, one_row_per
 
-LEDGER_SCHEMA = "topic string, partition int, next_offset bigint, processed bigint, batch_id bigint"
+LEDGER_SCHEMA = "topic string, partition int, next_offset bigint, processed bigint, run string, batch_id bigint"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -35,28 +41,34 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 SNAPSHOT_SCHEMA = "topic string, partition int, next_offset bigint, processed bigint"
 
 
+def run_dir(root: str, checkpoint: str) -> str:
+    """The folder below ``root`` for the batches of the stream with this checkpoint."""
+    return f"{root}/run={hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def ledger_before(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
     """The newest saved offsets older than ``batch_id``: ``topic, partition, next_offset, processed``.
 
-    Batch ids of a checkpointed stream are consecutive and every batch saves a
-    snapshot, so this reads the single snapshot of batch ``batch_id - 1``;
-    only when that one is missing (the first batch, or a new checkpoint over
-    an old ledger) does it look through all saved snapshots.
+    ``ledger_dir`` is a folder of :func:`run_dir`.  Batch ids of a checkpointed
+    stream are consecutive and every batch saves a snapshot, so this reads the
+    single snapshot of batch ``batch_id - 1``; only the first batch of a run
+    looks through the snapshots of all earlier runs.
     """
     if batch_id > 0:
         try:
             return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{ledger_dir}/batch_id={batch_id - 1}")
         except AnalysisException:
             pass
-    saved = read_or_empty(spark, ledger_dir, LEDGER_SCHEMA).where(F.col("batch_id") < batch_id)
-    latest = saved.groupBy("topic", "partition").agg(
-        F.max_by(F.struct("next_offset", "processed"), "batch_id").alias("s")
-    )
-    return latest.select("topic", "partition", "s.next_offset", "s.processed")
+    root, _, run = ledger_dir.rpartition("/run=")
+    return latest_ledger(spark, root, (F.col("run") != run) | (F.col("batch_id") < batch_id))
 
 
-def latest_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    return ledger_before(spark, ledger_dir, 2**62)
+def latest_ledger(spark: SparkSession, root: str, wanted=None) -> DataFrame:
+    """The furthest saved offsets of all runs; offsets and counts only ever grow, so that is the newest."""
+    saved = read_or_empty(spark, root, LEDGER_SCHEMA)
+    saved = saved if wanted is None else saved.where(wanted)
+    latest = saved.groupBy("topic", "partition").agg(F.max(F.struct("next_offset", "processed")).alias("s"))
+    return latest.select("topic", "partition", "s.next_offset", "s.processed")
 
 
 def unseen_records(batch: DataFrame, saved: DataFrame) -> DataFrame:
