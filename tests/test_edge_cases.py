@@ -197,6 +197,19 @@ def test_posts_keep_good_fields_and_quarantine_non_objects(spark):
     assert ranked == [1, 3]
 
 
+def test_post_fields_of_the_wrong_json_type_are_null(spark):
+    # made-up post lines for the test
+    df = lines(
+        spark,
+        '{"id": 1, "created_at": 5, "text": 123, "lang": "en", "user": {"name": true, "address": {"city": {"a": 1}, "state": "S"}}}',
+        '{"id": 2, "created_at": "2026-03-02T00:00:00Z", "text": "123", "user": null}',
+    )
+    first, second = posts.tweet_json_load(df).orderBy("id").collect()
+    assert (first.created_at, first.text, first.lang) == (None, None, "en")
+    assert (first.user.name, first.user.address.city, first.user.address.state) == (None, None, "S")
+    assert second.created_at is not None and second.text == "123" and second.user is None
+
+
 def test_term_line_counts_report_zero(spark):
     df = spark.createDataFrame([(None, None, "h", "abc")], "arrived_at timestamp, ts timestamp, host string, value string")
     got = [tuple(r) for r in textstats.term_line_counts(df, ["a", "z"]).collect()]

@@ -1,5 +1,7 @@
 """File sources and sinks, row operators, generic ingest and the sample generators."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,17 @@ def test_posts_can_infer_their_schema(spark):
     loaded = posts.load_posts(df, schema=None)
     assert loaded.rows.select("id", "user.name").first() == (1, "A")
     assert loaded.rejects.count() == 1
+
+
+def test_orders_join_users_stored_in_the_catalog(spark):
+    # made-up users and orders for the test
+    users = "file_name string, line_no bigint, uid bigint, gender string, age int, register_date date, role string, region string"
+    orders = "file_name string, line_no bigint, order_id bigint, deal_date date, product_id string, price decimal(12,2), uid bigint"
+    table = f"stored_users_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([("u", 1, 7, "F", 30, None, "R", "N"), ("u", 2, 8, "M", 31, None, "R", "S")], users).write.saveAsTable(table)
+    try:
+        bought = spark.createDataFrame([("o", 1, 100, None, "P", None, 7), ("o", 2, 101, None, "P", None, 9)], orders)
+        joined = commerce.orders_with_user_rows(spark.table(table), bought).collect()
+        assert [(r.order_id, r.uid, r.region) for r in joined] == [(100, 7, "N")]
+    finally:
+        spark.sql(f"DROP TABLE {table}")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import weblog
 from tidemark.sources.topics import TopicLog
-from tidemark.streaming import relay, reports, wordcount
-from tidemark.streaming.sources import directory_stream, run_until_done
+from tidemark.streaming import relay, replay, reports, sinks, wordcount
+from tidemark.streaming.sources import directory_stream, run_until_done, socket_stream
 
 WORDS = "arrived_at timestamp, ts timestamp, host string, value string"
 ENVELOPE = (
@@ -248,3 +248,78 @@ def test_offset_consumer_goes_on_under_a_new_checkpoint(spark, workdir):
     run_until_done(reports.start_offset_tracking_consumer(land.stream(), out, f"{workdir}/second", interval=None))
     assert [tuple(r) for r in reports.saved_offsets(spark, out).collect()] == [("t", 0, 35, 35)]
     assert sum(r.records for r in reports.batch_counts(spark, out).collect()) == 35
+
+
+def test_late_records_count_and_state_keeps_its_size(spark, workdir):
+    land, out, ckpt = Landing(spark, workdir, ENVELOPE), f"{workdir}/out", f"{workdir}/ckpt"
+    for offsets in ([5, 6], [0, 1, 6], [3], [2, 3, 4], [8]):  # out of order, with re-deliveries and a gap at 7
+        land.add([_envelope("t", 0, o, "x") for o in offsets])
+    run_until_done(reports.start_offset_tracking_consumer(land.stream(), out, ckpt, interval=None))
+    assert [tuple(r) for r in reports.saved_offsets(spark, out).collect()] == [("t", 0, 9, 8)]
+    assert reports.resume_offsets(spark, out) == {"t": {0: 7}}
+    assert sorted(r.records for r in reports.batch_counts(spark, out).collect()) == [1, 1, 2, 2, 2]
+    assert len(glob.glob(f"{out}/offsets/run=*/slot=*")) == 2
+
+
+def test_relay_goes_on_from_its_checkpoint(spark, workdir):
+    land, log = Landing(spark, workdir, ENVELOPE), TopicLog(f"{workdir}/topics")
+    for value in "ab":
+        land.add([_envelope("chat-en", 0, ord(value), value)])
+        run_until_done(
+            relay.start_topic_relay(
+                land.stream(), "chat-en", "copy", f"{workdir}/ckpt", f"{workdir}/state", log=log, interval=None
+            )
+        )
+    assert sorted(bytes(r.value) for r in log.read(spark, ["copy"]).collect()) == [b"a", b"b"]
+
+
+def test_console_and_partition_sinks(spark, workdir):
+    land, out = Landing(spark, workdir, WORDS), f"{workdir}/handled"
+    os.makedirs(out)
+    now = dt.datetime(2026, 3, 2)
+    land.add([(now, now, "h", "shown-in-the-console")])
+    land.add([(now, now, "h", "second")])
+    shown = run_until_done(sinks.start_console(land.stream())).recentProgress
+    assert sum(p["numInputRows"] for p in shown) == 2
+    assert "Console" in shown[0]["sink"]["description"]
+
+    def handle(batch_id, rows):
+        for row in rows:
+            with open(f"{out}/{batch_id}-{row.value}", "w"):
+                pass
+
+    run_until_done(sinks.start_partition_sink(land.stream(), handle, f"{workdir}/ckpt"))
+    assert sorted(os.listdir(out)) == ["0-shown-in-the-console", "1-second"]
+
+
+def test_socket_lines_stream_into_the_error_filter(spark):
+    from tidemark.plans.textstats import error_lines
+
+    wanted = error_lines(socket_stream(spark, "localhost", 9))  # built, not started: nothing connects
+    assert wanted.isStreaming and wanted.columns == ["value"]
+
+
+def test_a_log_file_split_over_two_batches_keeps_both_parts(spark, workdir):
+    schema = "file_name string, line_no bigint, arrived_at timestamp, value string"
+    land = Landing(spark, workdir, schema)
+    for n in (1, 2):
+        land.add([("a.log", n, dt.datetime(2026, 3, 2), "junk")])
+    engines = spark.createDataFrame([("cn.bing.com", "q")], "host string, param string")
+    run_until_done(
+        reports.start_traffic_report_stream(land.stream(), engines, f"{workdir}/out", f"{workdir}/ckpt", interval=None)
+    )
+    totals = reports.read_traffic_report_stream(spark, f"{workdir}/out").where("metric = 'total'").collect()
+    assert [(r.batch, r.pv) for r in totals] == [("a.log", 2)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_replayed_tables_lose_and_repeat_nothing(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    messages = spark.read.parquet(f"{data}/topic_messages.parquet").select("topic", "partition", "offset").distinct()
+    want = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("n"), F.count("offset").alias("c"))
+    got = replay.run_offset_tracking_consumer(spark, data)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    events = spark.read.parquet(f"{data}/word_events.parquet")
+    errors = replay.run_stream_error_lines(spark, data)
+    assert errors.exceptAll(events).count() == 0
+    assert errors.count() == events.where(F.col("value").contains("error")).count()

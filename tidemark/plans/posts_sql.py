@@ -13,13 +13,13 @@ WITH lines AS (
                 THEN try_strptime(j->>'$.created_at', '%Y-%m-%dT%H:%M:%SZ') END AS created_at,
            CASE WHEN json_type(j, '$.retweetCount') IN ('BIGINT', 'UBIGINT')
                 THEN CAST(j->>'$.retweetCount' AS BIGINT) END AS retweetCount,
-           j->>'$.text' AS text,
-           j->>'$.lang' AS lang,
-           j->>'$.user.name' AS user_name,
+           CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN j->>'$.text' END AS text,
+           CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN j->>'$.lang' END AS lang,
+           CASE WHEN json_type(j, '$.user.name') = 'VARCHAR' THEN j->>'$.user.name' END AS user_name,
            CASE WHEN json_type(j, '$.user.age') IN ('BIGINT', 'UBIGINT')
                 THEN CAST(j->>'$.user.age' AS BIGINT) END AS user_age,
-           j->>'$.user.address.city' AS city,
-           j->>'$.user.address.state' AS state
+           CASE WHEN json_type(j, '$.user.address.city') = 'VARCHAR' THEN j->>'$.user.address.city' END AS city,
+           CASE WHEN json_type(j, '$.user.address.state') = 'VARCHAR' THEN j->>'$.user.address.state' END AS state
     FROM objects
 )
 """

@@ -32,11 +32,8 @@ def _per_file(table: str, flagged: DataFrame, rejected) -> DataFrame:
 def ingest_rejects(people: DataFrame, users: DataFrame, orders: DataFrame, posts: DataFrame) -> DataFrame:
     """Per input table and landing file: distinct lines and lines set aside by ingest (one pass each)."""
     sentinel = (F.col("id") == SENTINEL[0]) & (F.col("gender") == SENTINEL[1]) & (F.col("height") == SENTINEL[2])
-    post_lines = computed_once(
-        one_row_per(posts.select("file_name", "line_no", "value")),
-        ["file_name", "line_no"],
-        {"_bad": (F.col("value") != "") & ~is_one_object(F.col("value"))},
-    )
+    bad = (F.col("value") != "") & ~is_one_object(F.col("value"))
+    post_lines = one_row_per(computed_once(posts, ["file_name", "line_no"], {"_bad": bad}))
     parts = [
         _per_file("people_lines", ingest_people(people), sentinel),
         _per_file("user_lines", ingest_users(users, tagged=True), ~F.col("accepted")),

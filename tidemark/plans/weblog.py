@@ -5,8 +5,8 @@ line_no)``; a line stored twice counts once.  The parse is a single projection
 of column expressions followed by one dedup on the line key, so every report
 reads only the columns it needs and shuffles the parsed fields, not raw lines.
 
-The search-engine list is a small dimension table joined by exact host; it is
-broadcast only after a bounded row count proves it small.
+The search-engine list is a small dimension table joined by exact host; Spark
+broadcasts it as long as its stored size is below the session's threshold.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import codec
 from tidemark.functions import weblog as W
-from tidemark.operators.broadcast import broadcast_if_small
 from tidemark.operators.dedup import one_row_per
 from tidemark.operators.once import computed_once
 from tidemark.operators.topk import top_k_per_group
@@ -62,9 +61,7 @@ def attributed_log(
             cols["_referrer"] = ref
     parsed = computed_once(lines, ["file_name", "line_no", *extra], cols)
     if wants_engine:
-        dim = broadcast_if_small(
-            engines.select(F.col("host").alias("_engine_host"), F.col("param").alias("_param"))
-        )
+        dim = engines.select(F.col("host").alias("_engine_host"), F.col("param").alias("_param"))
         parsed = parsed.join(dim, parsed["_host"] == dim["_engine_host"], "left")
     out = []
     for f in fields:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.dedup import RECORD_KEY
 from tidemark.plans.agent import event_lines
 from tidemark.plans.textstats import error_lines
 from tidemark.sources.topics import TopicLog, kafka_write
 from tidemark.streaming import state
-from tidemark.streaming.sources import trigger_args
+from tidemark.streaming.sources import socket_stream, trigger_args
 
 
 def _append_parquet(sdf: DataFrame, out_dir: str, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -31,6 +32,13 @@ def start_error_lines(
     return _append_parquet(error_lines(lines, text), out_dir, checkpoint, interval)
 
 
+def start_socket_error_lines(
+    spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str, interval: str | None = "10 seconds"
+) -> StreamingQuery:
+    """Append the error lines that a TCP peer sends; lines sent while the job is down are lost."""
+    return start_error_lines(socket_stream(spark, host, port), out_dir, checkpoint, interval=interval)
+
+
 def start_agent_event_ingest(
     events: DataFrame, out_dir: str, checkpoint: str, interval: str | None = "1 second"
 ) -> StreamingQuery:
@@ -52,7 +60,7 @@ def start_topic_relay(
     """Copy records of ``source`` to ``destination``, or to the topic ``route`` names for each row.
 
     Writes to Kafka when ``servers`` is given, else to the file-backed ``log``.
-    Each batch skips records at offsets already relayed (saved under
+    Each batch skips records already relayed (offsets saved under
     ``state_dir``) and duplicates within the batch, so a re-delivered record
     is copied once.  The destination must differ from the source and a
     checkpoint is required; after a failure the relay resumes from it, so
@@ -63,7 +71,9 @@ def start_topic_relay(
     if route is None and destination == source:
         raise ValueError("the destination topic must differ from the source")
     rows = envelopes.where(F.col("topic") == source)
+    wanted = [*RECORD_KEY, "key", "value"]
     if route is not None:
+        wanted.append("_target")
         target_col = route.alias("_target")
         rows = rows.withColumn(
             "_target",
@@ -75,7 +85,7 @@ def start_topic_relay(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        saved = state.ledger_before(spark, ledger, batch_id)
+        saved = state.processed_before(spark, ledger, batch_id)
         fresh = state.unseen_records(batch, saved).persist()
         try:
             if route is not None:
@@ -86,12 +96,12 @@ def start_topic_relay(
                 kafka_write(out, servers, target)
             else:
                 log.write(out, target)
-            state.advance_ledger(saved, fresh, ledger, batch_id)
+            state.save_processed(saved, fresh, ledger, batch_id)
         finally:
             fresh.unpersist()
 
     return (
-        rows.writeStream.foreachBatch(per_batch)
+        rows.select(*wanted).writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_args(interval))
         .start()

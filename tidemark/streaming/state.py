@@ -1,15 +1,20 @@
-"""Small versioned tables kept beside a stream: per-batch outputs and consumer offsets.
+"""Small tables kept beside a stream: per-batch outputs, snapshots and the offsets a consumer has processed.
 
 Every micro-batch writes its rows under ``batch_id=<n>`` with overwrite, so a
 replayed batch (``foreachBatch`` is at-least-once) replaces its own output
-instead of adding to it.  The offset ledger stores one full snapshot of
-``(topic, partition, next_offset, processed)`` per batch; batch ``n`` reads
-the newest snapshot older than ``n``, so replaying it gives the same result.
-The ledger has one row per topic-partition, so it stays small.
+instead of adding to it.  Where only the newest state counts, batches write a
+complete snapshot to two folders in turn: batch ``n`` reads what batch
+``n - 1`` wrote and replaces what batch ``n - 2`` wrote, so storage stays
+constant and a replayed batch starts from the same state.
+
+Processed offsets are saved as ranges ``[first_offset, next_offset)`` per
+topic and partition.  A record is new exactly when no range holds its offset,
+whatever order records arrive in: a re-delivery is skipped, a late record
+is not lost.  Offsets without gaps take one row per topic and partition.
 
 Batch ids start at 0 again when a stream gets a new checkpoint.  Outputs and
 snapshots are therefore kept apart by ``run=<checkpoint>``, and the first
-batch of a run goes on from the highest offsets any earlier run saved.
+batch of a run goes on from the offsets that earlier runs saved.
 """
 
 from __future__ import annotations
@@ -17,13 +22,15 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.broadcast import broadcast_if_small
 from tidemark.operators.dedup import RECORD_KEY, one_row_per
 
-LEDGER_SCHEMA = "topic string, partition int, next_offset bigint, processed bigint, run string, batch_id bigint"
+SNAPSHOT_SCHEMA = "topic string, partition int, first_offset bigint, next_offset bigint, batch_id bigint"
+LEDGER_SCHEMA = SNAPSHOT_SCHEMA + ", run string"
+RANGE = ("topic", "partition", "first_offset", "next_offset")
+OFFSETS_PER_BLOCK = 100_000
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -38,7 +45,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-SNAPSHOT_SCHEMA = "topic string, partition int, next_offset bigint, processed bigint"
+def snapshot_dir(root: str, batch_id: int) -> str:
+    """The folder that holds the complete state after ``batch_id`` until two batches later."""
+    return f"{root}/slot={batch_id % 2}"
+
+
+def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write the complete state after ``batch_id``, tagged with it, over the state of two batches before."""
+    tagged = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    tagged.write.mode("overwrite").parquet(snapshot_dir(root, batch_id))
 
 
 def run_dir(root: str, checkpoint: str) -> str:
@@ -46,48 +61,64 @@ def run_dir(root: str, checkpoint: str) -> str:
     return f"{root}/run={hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def ledger_before(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
-    """The newest saved offsets older than ``batch_id``: ``topic, partition, next_offset, processed``.
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """The same offsets in as few ranges as possible: ranges that touch or overlap become one."""
+    order = Window.partitionBy("topic", "partition").orderBy("first_offset", "next_offset")
+    reached = F.max("next_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = ranges.select(*RANGE, F.when(F.col("first_offset") <= reached, 0).otherwise(1).alias("_opens"))
+    numbered = opened.withColumn(
+        "_range", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return (
+        numbered.groupBy("topic", "partition", "_range")
+        .agg(F.min("first_offset").alias("first_offset"), F.max("next_offset").alias("next_offset"))
+        .select(*RANGE)
+    )
+
 
-    ``ledger_dir`` is a folder of :func:`run_dir`.  Batch ids of a checkpointed
-    stream are consecutive and every batch saves a snapshot, so this reads the
-    single snapshot of batch ``batch_id - 1``; only the first batch of a run
-    looks through the snapshots of all earlier runs.
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """The offsets of distinct records as ranges, found in blocks so that no task orders a whole partition."""
+    block = F.floor(F.col("offset") / F.lit(OFFSETS_PER_BLOCK))
+    order = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
+    placed = records.select(*RECORD_KEY, block.alias("_block")).withColumn(
+        "_range", F.col("offset") - F.row_number().over(order)
+    )
+    return (
+        placed.groupBy("topic", "partition", "_block", "_range")
+        .agg(F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("next_offset"))
+        .select(*RANGE)
+    )
+
+
+def processed_before(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
+    """The offset ranges processed before ``batch_id``; ``ledger_dir`` is a folder of :func:`run_dir`.
+
+    Every batch saves a snapshot, so this reads the one of batch ``batch_id - 1``
+    and fails if it is gone, since going on without it would count records
+    twice.  The first batch of a run takes over what all earlier runs saved.
     """
     if batch_id > 0:
-        try:
-            return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{ledger_dir}/batch_id={batch_id - 1}")
-        except AnalysisException:
-            pass
+        saved = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir(ledger_dir, batch_id - 1))
+        return saved.where(F.col("batch_id") == batch_id - 1).select(*RANGE)
     root, _, run = ledger_dir.rpartition("/run=")
-    return latest_ledger(spark, root, (F.col("run") != run) | (F.col("batch_id") < batch_id))
+    return joined_ranges(read_or_empty(spark, root, LEDGER_SCHEMA).where(F.col("run") != run))
 
 
-def latest_ledger(spark: SparkSession, root: str, wanted=None) -> DataFrame:
-    """The furthest saved offsets of all runs; offsets and counts only ever grow, so that is the newest."""
-    saved = read_or_empty(spark, root, LEDGER_SCHEMA)
-    saved = saved if wanted is None else saved.where(wanted)
-    latest = saved.groupBy("topic", "partition").agg(F.max(F.struct("next_offset", "processed")).alias("s"))
-    return latest.select("topic", "partition", "s.next_offset", "s.processed")
+def processed_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """All processed offset ranges of all runs (processed offsets only ever grow, so older snapshots add nothing)."""
+    return joined_ranges(read_or_empty(spark, root, LEDGER_SCHEMA))
 
 
-def unseen_records(batch: DataFrame, saved: DataFrame) -> DataFrame:
-    """Records of a batch not yet processed: each (topic, partition, offset) once, at or past the saved offset."""
-    once = one_row_per(batch, RECORD_KEY)
-    positions = broadcast_if_small(saved.select("topic", "partition", F.col("next_offset").alias("_from")))
-    joined = once.join(positions, ["topic", "partition"], "left")
-    return joined.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))).drop("_from")
+def unseen_records(batch: DataFrame, processed: DataFrame) -> DataFrame:
+    """Records of a batch not yet processed, each (topic, partition, offset) once."""
+    once = one_row_per(batch, RECORD_KEY).alias("r")
+    done = processed.alias("d")
+    same = (F.col("r.topic") == F.col("d.topic")) & (F.col("r.partition") == F.col("d.partition"))
+    inside = (F.col("r.offset") >= F.col("d.first_offset")) & (F.col("r.offset") < F.col("d.next_offset"))
+    return once.join(done, same & inside, "left_anti")
 
 
-def advance_ledger(saved: DataFrame, fresh: DataFrame, ledger_dir: str, batch_id: int) -> None:
-    """Save the offsets after ``batch_id``: the highest processed offset + 1 and running record counts."""
-    seen = fresh.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("_next"), F.count(F.lit(1)).alias("_n")
-    )
-    merged = saved.join(seen, ["topic", "partition"], "full_outer").select(
-        "topic",
-        "partition",
-        F.greatest(F.col("next_offset"), F.col("_next")).alias("next_offset"),
-        (F.coalesce(F.col("processed"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("processed"),
-    )
-    write_batch(merged.coalesce(1), ledger_dir, batch_id)
+def save_processed(processed: DataFrame, fresh: DataFrame, ledger_dir: str, batch_id: int) -> None:
+    """Save the offsets processed after ``batch_id``: those before it and those of its ``fresh`` records."""
+    ranges = joined_ranges(processed.unionByName(offset_ranges(fresh)))
+    write_snapshot(ranges, ledger_dir, batch_id)
