@@ -122,3 +122,17 @@ def test_orders_join_users_stored_in_the_catalog(spark):
         assert [(r.order_id, r.uid, r.region) for r in joined] == [(100, 7, "N")]
     finally:
         spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_cached_table_is_released_after_its_block(spark):
+    with files.cached(spark.range(5)) as table:
+        assert table.count() == 5 and table.storageLevel.useMemory
+    assert not table.storageLevel.useMemory
+
+
+def test_tokens_without_the_empty_ones(spark):
+    from tidemark.plans.textstats import tokenize
+
+    lines = spark.createDataFrame([("a  b",), ("",)], "value string")
+    assert [tuple(r) for r in tokenize(lines, keep=(), drop_empty=True).collect()] == [(1, "a"), (3, "b")]
+    assert tokenize(lines, keep=()).count() == 4

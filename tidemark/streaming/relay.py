@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.dedup import RECORD_KEY
 from tidemark.plans.agent import event_lines
 from tidemark.plans.textstats import error_lines
+from tidemark.sources.files import cached
 from tidemark.sources.topics import TopicLog, kafka_write
 from tidemark.streaming import state
 from tidemark.streaming.sources import socket_stream, trigger_args
@@ -86,8 +87,7 @@ def start_topic_relay(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         saved = state.processed_before(spark, ledger, batch_id)
-        fresh = state.unseen_records(batch, saved).persist()
-        try:
+        with cached(state.unseen_records(batch, saved)) as fresh:
             if route is not None:
                 out, target = fresh.select("key", "value", F.col("_target").alias("topic")), None
             else:
@@ -97,8 +97,6 @@ def start_topic_relay(
             else:
                 log.write(out, target)
             state.save_processed(saved, fresh, ledger, batch_id)
-        finally:
-            fresh.unpersist()
 
     return (
         rows.select(*wanted).writeStream.foreachBatch(per_batch)
