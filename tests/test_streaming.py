@@ -323,3 +323,31 @@ def test_replayed_tables_lose_and_repeat_nothing(spark, request, folder):
     errors = replay.run_stream_error_lines(spark, data)
     assert errors.exceptAll(events).count() == 0
     assert errors.count() == events.where(F.col("value").contains("error")).count()
+
+
+def test_current_posts_keep_the_newest_line_whatever_lands_first(spark, workdir):
+    # posts made up for this test: post 1 has three versions, the newest without a language
+    land = Landing(spark, workdir, "file_name string, line_no bigint, value string")
+    out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
+    land.add([("f2", 1, '{"id": 1, "retweetCount": 5}'), ("f2", 2, '{"id": 2, "text": "b"}'), ("f2", 3, "no post")])
+    run_until_done(reports.start_current_posts(land.stream(), out, ckpt, interval=None))
+    land.add([("f1", 9, '{"id": 1, "retweetCount": 9, "lang": "en"}'), ("f1", 9, '{"id": 1, "retweetCount": 9, "lang": "en"}')])
+    land.add([("f1", 10, '{"id": 1, "retweetCount": 7, "lang": "en"}'), ("f1", 11, '{"text": "no id"}')])
+    run_until_done(reports.start_current_posts(land.stream(), out, ckpt, interval=None))
+    got = reports.read_current_posts(spark, out)
+    assert got.columns == "id created_at retweetCount text lang user versions".split()
+    rows = sorted((r.id, r.retweetCount, r.lang, r.text, r.versions) for r in got.collect())
+    assert rows == [(1, 5, None, None, 3), (2, None, None, "b", 1)]
+
+
+def test_daily_traffic_adds_late_lines_to_their_day(spark, workdir):
+    land = Landing(spark, workdir, "arrived_at timestamp, file_name string, line_no bigint, value string")
+    engines = spark.createDataFrame([], "host string, param string")
+    now = dt.datetime(2026, 3, 3)
+    line = lambda stamp: f'10.0.0.1 - - [{stamp}] "GET /a HTTP/1.1" 200 1 "-" "-"'
+    land.add([(now, "f1", 1, line("02/Mar/2026:10:00:00 +0000")), (now, "f1", 2, "")])
+    land.add([(now, "f2", 1, line("02/Mar/2026:23:00:00 +0000")), (now, "f2", 2, line("03/Mar/2026:00:00:00 +0000"))])
+    for _ in range(2):  # the second run finds nothing new
+        run_until_done(reports.start_daily_traffic(land.stream(), engines, f"{workdir}/out", f"{workdir}/ckpt", interval=None))
+    totals = reports.read_daily_traffic(spark, f"{workdir}/out").where("metric = 'total'").collect()
+    assert {(r.day, r.pv) for r in totals} == {(dt.date(2026, 3, 2), 2), (dt.date(2026, 3, 3), 1), (None, 1)}

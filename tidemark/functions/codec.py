@@ -35,3 +35,9 @@ def utc_floor(ts: Column, unit_micros: int) -> Column:
 
 
 HOUR_MICROS = 3_600_000_000
+DAY_SECONDS = 86_400
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of an instant, in any session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(DAY_SECONDS)).cast("int"))

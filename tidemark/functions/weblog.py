@@ -41,6 +41,16 @@ def page(line: Column) -> Column:
     return piece(request(line), " ", 2)
 
 
+def path(page_text: Column) -> Column:
+    """A page without its query string."""
+    return F.substring_index(page_text, "?", 1)
+
+
+def has_failed(line: Column) -> Column:
+    """Whether the response status is 400 to 599; a missing or malformed status is no failure."""
+    return F.coalesce(piece(line, '"', 3).rlike(r"^ [45][0-9]{2}(?: |\z)"), F.lit(False))
+
+
 def referrer_host(ref: Column) -> Column:
     """Host of a referrer URL: piece 3 on ``/``, compared later byte for byte."""
     return piece(ref, "/", 3)

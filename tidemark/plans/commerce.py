@@ -243,6 +243,59 @@ def approx_buyers_per_year(orders: DataFrame, lg_config_k: int = 12) -> DataFram
     return exact.join(estimate, "year").select("year", "orders", "buyers")
 
 
+def products_bought_together(orders: DataFrame, scratch: str) -> DataFrame:
+    """For every pair of products: buyers of each and of both, and how far both exceed chance (``lift``).
+
+    Buyers with the same set of products are counted together in a table
+    written to ``scratch``, so pairs are made once per distinct set.
+    """
+    baskets = orders.select("uid", "product_id").distinct().groupBy("uid").agg(
+        F.sort_array(F.collect_list("product_id")).alias("products")
+    )
+    baskets.groupBy("products").agg(F.count(F.lit(1)).alias("buyers")).write.mode("errorifexists").parquet(scratch)
+    stored = orders.sparkSession.read.parquet(scratch)
+    singles = stored.select(F.explode("products").alias("product"), "buyers").groupBy("product").agg(F.sum("buyers").alias("buyers"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    pairs = (
+        stored.select("products", "buyers", F.posexplode("products").alias("place", "product_a"))
+        .select("product_a", F.explode(later).alias("product_b"), "buyers")
+        .groupBy("product_a", "product_b").agg(F.sum("buyers").alias("buyers_both"))
+    )
+    first = singles.select(F.col("product").alias("product_a"), F.col("buyers").alias("buyers_a"))
+    second = singles.select(F.col("product").alias("product_b"), F.col("buyers").alias("buyers_b"))
+    everyone = stored.agg(F.sum("buyers")).scalar().cast("double")
+    by_chance = F.col("buyers_a").cast("double") * F.col("buyers_b")
+    return pairs.join(first, "product_a").join(second, "product_b").select(
+        "product_a", "product_b", "buyers_a", "buyers_b", "buyers_both",
+        (F.col("buyers_both") * everyone / by_chance).alias("lift"),
+    )
+
+
+def cohort_revenue(users: DataFrame, orders: DataFrame, table: str) -> DataFrame:
+    """Buyers, orders and revenue by registration year and order year.
+
+    Users are stored in the catalog table ``table``, one row per ``uid`` with
+    its earliest registration; the table is created if absent and replaced by
+    each run.  Orders join it by name.  Order lines are added up per buyer,
+    order and year first, and orders of unknown users are left out.
+    """
+    session = orders.sparkSession
+    session.sql(f"CREATE TABLE IF NOT EXISTS {table} (uid BIGINT, register_date DATE) USING parquet")
+    users.groupBy("uid").agg(F.min("register_date").alias("register_date")).write.insertInto(table, overwrite=True)
+    stored = session.table(table).select("uid", F.year("register_date").alias("register_year"))
+    sums = orders.groupBy("uid", "order_id", F.year("deal_date").alias("order_year")).agg(F.sum("price").alias("price"))
+    bought = sums.join(stored, "uid").groupBy("register_year", "order_year").agg(
+        F.count_distinct("uid").alias("buyers"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").cast("decimal(22,2)").alias("revenue"),
+    )
+    cohorts = stored.groupBy("register_year").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return bought.join(cohorts, "register_year").select(
+        "register_year", "order_year", "cohort_users", "buyers", "orders", "revenue",
+        (F.col("buyers") / F.col("cohort_users")).alias("buyer_share"),
+    )
+
+
 def mean_age_by_region(users: DataFrame) -> DataFrame:
     """Mean age per region from mergeable ``(sum, count)`` states."""
     return mergeable_aggregate(
@@ -418,6 +471,15 @@ def run_approx_buyers_per_year(spark, data_dir):
     return approx_buyers_per_year(_orders(spark, data_dir))
 
 
+def run_products_bought_together(spark, data_dir):
+    return products_bought_together(_orders(spark, data_dir), scratch_path(spark, "baskets"))
+
+
+def run_cohort_revenue(spark, data_dir):
+    table = "registered_users_" + scratch_path(spark, "t").rsplit("-", 1)[-1]  # other runs may be reading theirs
+    return cohort_revenue(_users(spark, data_dir), _orders(spark, data_dir), table)
+
+
 def run_mean_age_by_region(spark, data_dir):
     return mean_age_by_region(_users(spark, data_dir))
 

@@ -142,3 +142,28 @@ SELECT 2015 AS buyer_year,
        (SELECT min_price FROM stats) AS min_price,
        (SELECT avg_price FROM stats) AS avg_price
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = PARSED_CTE + """
+, bought AS (SELECT DISTINCT uid, product_id FROM orders)
+, singles AS (SELECT product_id, CAST(count(*) AS BIGINT) AS buyers FROM bought GROUP BY product_id)
+, pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, CAST(count(*) AS BIGINT) AS buyers_both
+    FROM bought a JOIN bought b ON a.uid = b.uid AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, a.buyers AS buyers_a, b.buyers AS buyers_b, buyers_both,
+       buyers_both * (SELECT count(DISTINCT uid) FROM bought) / (a.buyers * b.buyers) AS lift
+FROM pairs JOIN singles a ON a.product_id = product_a JOIN singles b ON b.product_id = product_b
+"""
+
+COHORT_REVENUE_SQL = PARSED_CTE + """
+, registered AS (SELECT uid, year(min(register_date)) AS register_year FROM users GROUP BY uid)
+, cohorts AS (SELECT register_year, CAST(count(*) AS BIGINT) AS cohort_users FROM registered GROUP BY register_year)
+, bought AS (
+    SELECT r.register_year, year(o.deal_date) AS order_year, CAST(count(DISTINCT o.uid) AS BIGINT) AS buyers,
+           CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders, CAST(sum(o.price) AS DECIMAL(22,2)) AS revenue
+    FROM orders o JOIN registered r ON r.uid = o.uid GROUP BY ALL
+)
+SELECT CAST(b.register_year AS INTEGER) AS register_year, CAST(order_year AS INTEGER) AS order_year, cohort_users,
+       buyers, orders, revenue, buyers / cohort_users AS buyer_share
+FROM bought b JOIN cohorts c ON c.register_year = b.register_year
+"""

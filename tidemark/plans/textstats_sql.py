@@ -53,3 +53,20 @@ ERROR_LINES_BY_HOST_WINDOW_SQL = """
 SELECT host, to_timestamp((epoch_us(ts) // 600000000) * 600) AS window_start, CAST(count(*) AS BIGINT) AS errors
 FROM word_events WHERE contains(value, 'error') AND ts IS NOT NULL GROUP BY ALL
 """
+
+# Word counts per UTC day against the calendar day before.
+RISING_WORDS_SQL = """
+WITH words AS (
+    SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, unnest(string_split(value, ' ')) AS word
+    FROM (SELECT ts::TIMESTAMPTZ AS ts, value FROM word_events) WHERE ts IS NOT NULL
+), counts AS (
+    SELECT day, word, CAST(count(*) AS BIGINT) AS count FROM words WHERE word <> '' GROUP BY ALL
+), compared AS (
+    SELECT c.day, c.word, c.count, coalesce(p.count, 0) AS previous
+    FROM counts c LEFT JOIN counts p ON p.word = c.word AND p.day = c.day - 1
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, count, previous FROM (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY count - previous DESC, word) AS rank
+    FROM compared WHERE count > previous
+) WHERE rank <= 20
+"""

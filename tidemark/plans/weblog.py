@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec
@@ -24,6 +24,7 @@ from tidemark.operators.topk import top_k_per_group
 from tidemark.sources.tables import load
 
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
+VISIT_PAUSE_MICROS = 30 * 60 * 1_000_000
 
 
 def access_log_table(lines: DataFrame, fields: Sequence[str] = ("ip", "page", "referrer", "agent")) -> DataFrame:
@@ -222,6 +223,66 @@ def access_arrival_lag(lines: DataFrame, late_after_micros: int = LATE_AFTER_MIC
     )
 
 
+def daily_traffic(lines: DataFrame, engines: DataFrame) -> DataFrame:
+    """The traffic report of every UTC day of request time; lines without a readable one have day NULL."""
+    dated = lines.withColumn("day", codec.utc_day(W.request_time(F.col("value"))))
+    return traffic_report(dated, engines, by=("day",))
+
+
+def broken_pages(lines: DataFrame) -> DataFrame:
+    """Paths with failed requests: how many of their views fail, and the referrer behind most failures.
+
+    Referrers are counted per path before the best one is taken, so a path that
+    fails for everybody sends one row per referrer to its task.
+    """
+    value = F.col("value")
+    cut = {"path": W.path(W.page(value)), "failed": W.has_failed(value), "referrer": W.referrer(value)}
+    parsed = computed_once(lines, ["file_name", "line_no"], cut).where(F.col("path").isNotNull())
+    blamed = F.when(F.col("failed") & (F.col("referrer") != "-"), F.col("referrer"))
+    requests = one_row_per(parsed.withColumn("referrer", blamed))
+    counted = requests.groupBy("path", "referrer").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if("failed").alias("failures")
+    )
+    first = F.min(F.when(F.col("referrer").isNotNull(), F.struct((-F.col("failures")).alias("order"), "referrer")))
+    pages = counted.groupBy("path").agg(
+        F.sum("views").alias("views"), F.sum("failures").alias("failures"), first["referrer"].alias("top_referrer")
+    )
+    share = F.col("failures") / F.col("views")
+    return pages.where("failures > 0").select("path", "views", "failures", share.alias("failure_share"), "top_referrer")
+
+
+def visit_sessions(lines: DataFrame, engines: DataFrame, pause_micros: int = VISIT_PAUSE_MICROS) -> DataFrame:
+    """Visits of every client address: its lines with no pause of more than ``pause_micros`` between them.
+
+    Lines in one slot of that length always belong to one visit, so each
+    client's lines are first reduced to one row per slot.  Only those rows are put in order, and a
+    crawler that sends a large part of all lines costs no more than a steady visitor.
+    """
+    log = attributed_log(lines, engines, fields=("ip", "page", "engine", "keyword", "request_time"))
+    line = F.struct("request_time", "file_name", "line_no", "page", "engine", "keyword")
+    slots = (
+        log.where(F.col("ip").isNotNull() & F.col("request_time").isNotNull())
+        .groupBy("ip", codec.utc_floor(F.col("request_time"), pause_micros).alias("slot"))
+        .agg(F.min(line).alias("first"), F.max(line).alias("last"), F.count(F.lit(1)).alias("lines"))
+    )
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    pause = F.unix_micros("first.request_time") - F.unix_micros(F.lag("last.request_time").over(in_order))
+    opened = slots.withColumn("opens", F.when(pause <= pause_micros, 0).otherwise(1))
+    visits = opened.withColumn("visit", F.sum("opens").over(in_order)).groupBy("ip", "visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("lines").alias("page_views")
+    )
+    return visits.select(
+        "ip",
+        F.col("first.request_time").alias("visit_start"),
+        F.col("last.request_time").alias("visit_end"),
+        "page_views",
+        F.col("first.page").alias("entry_page"),
+        F.col("last.page").alias("exit_page"),
+        F.col("first.engine").alias("entry_engine"),
+        F.col("first.keyword").alias("entry_keyword"),
+    )
+
+
 # Jobs over a data folder holding ``access_lines`` and ``search_engines``.
 
 
@@ -289,5 +350,13 @@ def run_approx_unique_clients_by_page(spark, data_dir):
     return approx_unique_clients_by_page(_log(spark, data_dir))
 
 
+def run_broken_pages(spark, data_dir):
+    return broken_pages(_log(spark, data_dir))
+
+
+def run_visit_sessions(spark, data_dir):
+    return visit_sessions(_log(spark, data_dir), _engines(spark, data_dir))
+
+
 def run_access_arrival_lag(spark, data_dir):
     return access_arrival_lag(_log(spark, data_dir))

@@ -120,3 +120,49 @@ UNION ALL SELECT file_name, 'engine', engine, count(*) FROM log WHERE engine IS
 UNION ALL SELECT file_name, 'keyword', keyword, count(*) FROM log WHERE keyword IS NOT NULL GROUP BY ALL
 UNION ALL SELECT file_name, 'device', device, count(*) FROM log GROUP BY ALL
 """
+
+BROKEN_PAGES_SQL = ATTRIBUTED_LOG_CTE + """
+, requests AS (
+    SELECT split_part(page, '?', 1) AS path, referrer,
+           regexp_matches(split_part(value, '"', 3), '^ [45][0-9][0-9]( |$)') AS failed
+    FROM log WHERE page IS NOT NULL
+), blamed AS (
+    SELECT path, referrer, row_number() OVER (PARTITION BY path ORDER BY count(*) DESC, referrer) AS place
+    FROM requests WHERE failed AND referrer <> '-' GROUP BY path, referrer
+), pages AS (
+    SELECT path, CAST(count(*) AS BIGINT) AS views, CAST(count_if(failed) AS BIGINT) AS failures
+    FROM requests GROUP BY path
+)
+SELECT p.path, views, failures, failures / views AS failure_share, b.referrer AS top_referrer
+FROM pages p LEFT JOIN blamed b ON b.path = p.path AND b.place = 1 WHERE failures > 0
+"""
+
+VISIT_SESSIONS_SQL = ATTRIBUTED_LOG_CTE + """
+, timed AS (
+    SELECT *, epoch_us(request_time) AS micros FROM log WHERE ip IS NOT NULL AND request_time IS NOT NULL
+), opened AS (
+    SELECT *, CASE WHEN micros - lag(micros) OVER w <= 1800000000 THEN 0 ELSE 1 END AS opens
+    FROM timed WINDOW w AS (PARTITION BY ip ORDER BY micros, file_name, line_no)
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY micros, file_name, line_no ROWS UNBOUNDED PRECEDING) AS visit
+    FROM opened
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY ip, visit ORDER BY micros, file_name, line_no) AS nth,
+           row_number() OVER (PARTITION BY ip, visit ORDER BY micros DESC, file_name DESC, line_no DESC) AS nth_last
+    FROM numbered
+)
+SELECT ip, min(request_time) AS visit_start, max(request_time) AS visit_end, CAST(count(*) AS BIGINT) AS page_views,
+       max(page) FILTER (nth = 1) AS entry_page, max(page) FILTER (nth_last = 1) AS exit_page,
+       max(engine) FILTER (nth = 1) AS entry_engine, max(keyword) FILTER (nth = 1) AS entry_keyword
+FROM placed GROUP BY ip, visit
+"""
+
+DAILY_TRAFFIC_TABLE_SQL = ATTRIBUTED_LOG_CTE + """
+, dated AS (SELECT *, CAST(request_time AT TIME ZONE 'UTC' AS DATE) AS day FROM log)
+SELECT day, 'total' AS metric, CAST(NULL AS VARCHAR) AS key, CAST(count(*) AS BIGINT) AS pv FROM dated GROUP BY day
+UNION ALL SELECT day, 'ip', ip, count(*) FROM dated WHERE ip IS NOT NULL GROUP BY ALL
+UNION ALL SELECT day, 'page', page, count(*) FROM dated WHERE page IS NOT NULL GROUP BY ALL
+UNION ALL SELECT day, 'engine', engine, count(*) FROM dated WHERE engine IS NOT NULL GROUP BY ALL
+UNION ALL SELECT day, 'keyword', keyword, count(*) FROM dated WHERE keyword IS NOT NULL GROUP BY ALL
+UNION ALL SELECT day, 'device', device, count(*) FROM dated GROUP BY ALL
+"""
