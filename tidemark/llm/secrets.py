@@ -39,7 +39,10 @@ PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|dummy|xxxx|
 LEAST_SCORE = 0.5
 
 _PAIR = re.compile(r":=|=>|(?<![=!<>:])[=:](?![=:/])")
-_VALUE = re.compile(r"""[ \t]*(?:(["'`])((?:(?!\1)[^\\\n]|\\.)*+)\1|([^\s,;(){}\[\]"'`]++))""")
+#: A quoted value, or a bare one; a bare value holds an equals sign only as padding at its end.
+_VALUE = re.compile(
+    r"""[ \t]*(?:(["'`])((?:(?!\1)[^\\\n]|\\.)*+)\1|([^\s,;&=(){}\[\]"'`]++(?:={1,2}(?![^\s,;&(){}\[\]"'`]))?+))"""
+)
 _NAME = re.compile(r"[A-Za-z_][\w.-]*")
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -83,12 +86,17 @@ def secret_literals(text: str) -> Iterator[tuple[int, int]]:
     """Code-point spans of literals that reach a sensitive name, directly or through constants."""
     literals: dict[str, list[tuple[int, int]]] = {}
     readers: dict[str, set[str]] = {}  # by constant: the names that are set to it
+    read = 0  # bare values end here; a colon inside one starts no value of its own
     for sign in _PAIR.finditer(text):
+        if sign.start() < read:
+            continue
         value = _VALUE.match(text, sign.end())
         name = _name_before(text, sign.start())
         if not value or not name:
             continue
         bare = value[3]
+        if bare:
+            read = value.end()
         if bare and _NAME.fullmatch(bare) and not any(c.isdigit() for c in bare):
             readers.setdefault(bare, set()).add(name)
         else:
