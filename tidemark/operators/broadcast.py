@@ -11,8 +11,8 @@ DEFAULT_MAX_ROWS = 100_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The check runs a bounded count (``limit(max_rows + 1)``), so it never reads
-    more than ``max_rows + 1`` rows.  A larger table is returned unhinted and
+    The check counts ``limit(max_rows + 1)``: cheap for a stored table, while a
+    computed one may run in full.  A larger table is returned unhinted and
     Spark falls back to a shuffled join (or adaptive execution's own choice).
     """
     if df.limit(max_rows + 1).count() <= max_rows:
