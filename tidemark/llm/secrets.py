@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -82,8 +82,11 @@ def literal_weight(value: str) -> float:
     return min(1.0, bits / 3.5) * (0.4 if kinds < 2 else 1.0)
 
 
-def secret_literals(text: str) -> Iterator[tuple[int, int]]:
-    """Code-point spans of literals that reach a sensitive name, directly or through constants."""
+def secret_literals(text: str, begun: Set[int] = frozenset()) -> Iterator[tuple[int, int]]:
+    """Code-point spans of literals that reach a sensitive name, directly or through constants.
+
+    A literal without spaces that starts at a place in ``begun`` counts whatever its name and looks.
+    """
     literals: dict[str, list[tuple[int, int]]] = {}
     readers: dict[str, set[str]] = {}  # by constant: the names that are set to it
     read = 0  # bare values end here; a colon inside one starts no value of its own
@@ -108,21 +111,26 @@ def secret_literals(text: str) -> Iterator[tuple[int, int]]:
             reached |= new
             waiting += new
         weight = max(map(name_weight, reached))
-        if weight >= LEAST_SCORE:
-            yield from (s for s in spans if weight * literal_weight(text[slice(*s)]) >= LEAST_SCORE)
+        for start, end in spans:
+            known = start in begun and not any(c.isspace() for c in text[start:end])
+            if known or weight >= LEAST_SCORE and weight * literal_weight(text[start:end]) >= LEAST_SCORE:
+                yield start, end
 
 
 def find_secrets(text: str) -> list[Finding]:
-    """Every finding in order of start, then kind.  Literals inside other findings are left out."""
+    """Every finding in order of start, then kind.  Literals that the value of another finding covers are left out."""
     found = [Finding("assign", *m.span(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [Finding("access", *m.span(), m.start()) for m in ACCESS.finditer(text)]
     found += [Finding("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
-        taken = sorted((f.start, f.end) for f in found)
-        for start, end in sorted(secret_literals(text)):
-            while taken and taken[0][1] <= start:
-                taken.pop(0)
-            if not taken or taken[0][0] >= end:
+        # The plain pattern may stop within a value, at a sign it does not know; the literal has the rest.
+        values = sorted((f.value, f.end) for f in found)
+        at = covered = 0
+        for start, end in sorted(secret_literals(text, {f.value for f in found if f.kind == "assign"})):
+            while at < len(values) and values[at][0] <= start:
+                covered = max(covered, values[at][1])
+                at += 1
+            if end > covered:
                 found.append(Finding("literal", start, end, start))
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
 
