@@ -38,7 +38,8 @@ NAME_WEIGHTS = {
 PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|dummy|xxxx|\*\*\*|\$\{|\{\{|<|^(none|null|true|false|undefined)$")
 LEAST_SCORE = 0.5
 
-_PAIR = re.compile(r":=|=>|(?<![=!<>:])[=:](?![=:/])")
+#: A colon before two slashes belongs to an address; a single slash may begin a value.
+_PAIR = re.compile(r":=|=>|(?<![=!<>:])(?:=(?![=:])|:(?![=:]|//))")
 #: A quoted value, or a bare one; a bare value holds an equals sign only as padding at its end.
 _VALUE = re.compile(
     r"""[ \t]*(?:(["'`])((?:(?!\1)[^\\\n]|\\.)*+)\1|([^\s,;&=(){}\[\]"'`]++(?:={1,2}(?![^\s,;&(){}\[\]"'`]))?+))"""
