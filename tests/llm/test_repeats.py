@@ -4,12 +4,21 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.accumulators import AccumulatorParam
 
 from tidemark.llm import repeats
 
 LENGTH = 24
 
 
+class Largest(AccumulatorParam):
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, one, other):
+        return max(one, other)
+
+
 def brute(texts, length):
     places = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     out = []
@@ -44,3 +53,25 @@ def test_against_brute_force(spark, seed, monkeypatch):
 
 def test_no_rows(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_task_holds_all_surroundings_of_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(repeats, "KEY_BYTES", 2000)
+    sizes = spark.sparkContext.accumulator(0, Largest())
+    sort = repeats.repeats_within
+
+    def measured(contents, length):
+        sizes.add(sum(map(len, contents)))
+        return sort(contents, length)
+
+    monkeypatch.setattr(repeats, "repeats_within", measured)
+    rng = random.Random(5)
+    fresh = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    short, long, twice = fresh(12), fresh(LENGTH - 1), fresh(LENGTH + 5)
+    given = [fresh(40) + rng.choice([short, long]) + fresh(40) for _ in range(1500)]
+    given += [fresh(9) + twice + short, short + twice, given[0][20:70]]
+    docs = spark.createDataFrame([*enumerate(given)], "doc_id long, text string")
+    rows = [tuple(r) for r in repeats.without_repeats(docs, LENGTH).orderBy("doc_id").collect()]
+    assert [(bytes(r[1]), *r[2:]) for r in rows] == brute([t.encode() for t in given], LENGTH)
+    assert 0 < sizes.value < 10_000

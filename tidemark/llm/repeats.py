@@ -7,11 +7,16 @@ their key, so a text falls into a few regions.  A region whose whole content occ
 settled by its digest; a key with a single region cannot match anything.  What is left, one copy
 of each differing region of a key, is sorted suffix by suffix with external induced sorting, where
 strings that occur twice stand side by side with a shared prefix of at least ``length``.
+
+The regions of a short line that very many texts share can outgrow a task.  They are cut anew under
+another hash, which mostly finds its smallest gram in the surroundings of the line.  What is
+still too much after that, such as a shared passage just short of ``length``, is cut into single strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +31,33 @@ from tidemark.sources.tables import load
 LENGTH = 400
 #: Text sorted in one task, about.
 SHARD_BYTES = 4 << 20
+#: Differing regions of one key are cut anew beyond this size, so that no task has to hold more.
+KEY_BYTES = 8 << 20
+#: Hashes tried before regions are cut into single strings.
+HASHES = 3
+_BATCH_ROWS = 100_000
 _ROW = ["_id", "_hash"]
 
 
-def regions(text: bytes, length: int) -> Iterator[tuple[int, int, int, bool]]:
+def regions(text: bytes, length: int, variant: int = 0) -> Iterator[tuple[int, int, int, bool]]:
     """Key, start, end, and whether a string might repeat inside, of the regions of ``text``.
 
-    ``length`` is 16 or more.
+    ``length`` is 16 or more; ``variant`` chooses the hash, and from ``HASHES`` on every string is a region.
     Every string of ``length`` bytes lies whole in exactly one region, the one of its key.
     """
     gram = min(32, length // 16 * 8)
     if len(text) < length:
         return
+    if variant >= HASHES:
+        for start in range(len(text) - length + 1):
+            yield xxhash.xxh64_intdigest(text[start : start + length]) - (1 << 63), start, start + length, False
+        return
     data = np.frombuffer(text, np.uint8)
     packed = np.zeros(len(data) - 7, np.uint64)
     for byte in range(8):
         packed |= data[byte : len(data) - 7 + byte].astype(np.uint64) << np.uint64(8 * byte)
     count = len(data) - gram + 1
-    hashes = np.zeros(count, np.uint64)
+    hashes = np.full(count, variant * 0x5851F42D4C957F2D % 2**64, np.uint64)
     for at in range(0, gram, 8):
         hashes = (hashes ^ packed[at : at + count]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
@@ -69,20 +83,27 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), identity.alias("_id"), F.xxhash64(text).alias("_hash"), text.alias("text"))
 
 
-def _all_regions(rows: DataFrame, length: int) -> DataFrame:
+def _all_regions(texts: DataFrame, length: int, variant: int) -> DataFrame:
+    """The regions of all ``texts``, which begin at ``start`` of their row."""
     names = ["key", "digest", "size", "twice", "start", *_ROW]
 
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [[]] * len(names)
+        return pa.record_batch([pa.array(c, pa.bool_() if n == "twice" else pa.int64()) for n, c in zip(names, columns)], names)
+
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             found: list[tuple] = []
-            for text, *row in zip(batch["text"].to_pylist(), *(batch[c].to_pylist() for c in _ROW)):
-                for key, start, end, twice in regions(text, length):
+            for text, base, *row in zip(batch["text"].to_pylist(), *(batch[c].to_pylist() for c in ("start", *_ROW))):
+                for key, start, end, twice in regions(text, length, variant):
                     digest = xxhash.xxh3_64_intdigest(text[start:end]) - (1 << 63)
-                    found.append((key, digest, end - start, twice, start, *row))
-            columns = list(zip(*found)) or [[]] * len(names)
-            yield pa.record_batch([pa.array(c, pa.bool_() if n == "twice" else pa.int64()) for n, c in zip(names, columns)], names)
+                    found.append((key, digest, end - start, twice, base + start, *row))
+                    if len(found) == _BATCH_ROWS:
+                        yield table(found)
+                        found = []
+            yield table(found)
 
-    return rows.select("text", *_ROW).mapInArrow(
+    return texts.select("text", "start", *_ROW).mapInArrow(
         batches, "key long, digest long, size long, twice boolean, start long, _id long, _hash long"
     )
 
@@ -120,17 +141,8 @@ def repeats_within(contents: list[bytes], length: int) -> Iterator[tuple[int, in
         yield from zip(index[new].tolist(), (starts - offset)[new].tolist(), ((starts - offset)[last] + length).tolist())
 
 
-def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """``spans`` (start, end) of repeated strings for every keyed row that has any."""
-    found = written(_all_regions(rows, length), "regions")
-    same = found.groupBy("key", "digest", "size").agg(
-        F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct(*_ROW, "start")).alias("first")
-    )
-    same = written(same, "distinct-regions")
-    open_keys = same.groupBy("key").agg(F.count("*").alias("different"), F.max("twice").alias("any")).where("different > 1 or any")
-    wanted = same.join(open_keys.select("key"), "key", "left_semi").select("key", "size", (F.col("copies") == 1).alias("alone"), "first.*")
-    wanted = written(wanted, "open-regions")
-    shards = max(1, -(-(wanted.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
+def _sorted_spans(contents: DataFrame, length: int) -> DataFrame:
+    """Spans of repeated strings among the contents of each partition."""
 
     def sort(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in source if b.num_rows]
@@ -143,12 +155,38 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         found = [*columns.values(), base + spans[:, 1], base + spans[:, 2]]
         yield pa.record_batch([pa.array(c) for c in found], [*_ROW, "begin", "end"])
 
-    contents = _contents(rows, wanted).repartition(shards, "key").select(*_ROW, "start", "content")
-    partial = contents.mapInArrow(sort, "_id long, _hash long, begin long, end long")
-    copied = same.where("copies > 1").select("key", "digest", "size")
-    whole = found.join(copied, ["key", "digest", "size"], "left_semi").select(*_ROW, F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end"))
-    spans = F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans")
-    return partial.union(whole).groupBy(*_ROW).agg(spans)
+    return contents.select(*_ROW, "start", "content").mapInArrow(sort, "_id long, _hash long, begin long, end long")
+
+
+def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+    """``spans`` (start, end) of repeated strings for every keyed row that has any."""
+    texts = rows.select(*_ROW, F.lit(0).cast("long").alias("start"), "text")
+    spans = []
+    for variant in range(HASHES + 1):
+        found = written(_all_regions(texts, length, variant), "regions")
+        same = found.groupBy("key", "digest", "size").agg(
+            F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct(*_ROW, "start")).alias("first")
+        )
+        same = written(same, "distinct-regions")
+        copied = same.where("copies > 1").select("key", "digest", "size")
+        whole = found.join(copied, ["key", "digest", "size"], "left_semi")
+        spans.append(whole.select(*_ROW, F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end")))
+
+        large = (F.count("*") > 1) & (F.sum("size") > KEY_BYTES) & F.lit(variant < HASHES)
+        open_keys = same.groupBy("key").agg(F.count("*").alias("different"), F.max("twice").alias("any"), large.alias("large"))
+        open_keys = open_keys.where("different > 1 or any").select("key", "large")
+        wanted = same.join(open_keys, "key").select("key", "size", (F.col("copies") == 1).alias("alone"), "first.*", "large")
+        wanted = written(wanted, "open-regions")
+        size, left = wanted.agg(F.sum(F.when(~F.col("large"), F.col("size"))), F.max("large")).first()
+        if size:
+            shards = -(-size // SHARD_BYTES)
+            spans.append(_sorted_spans(_contents(rows, wanted.where("not large")).repartition(shards, "key"), length))
+        if not left:
+            break
+        # One copy of each region is enough: all copies of a region that has any are settled above.
+        texts = _contents(rows, wanted.where("large")).select(*_ROW, "start", F.col("content").alias("text"))
+    listed = F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans")
+    return reduce(DataFrame.union, spans).groupBy(*_ROW).agg(listed)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
