@@ -85,15 +85,16 @@ def file_licenses(files: DataFrame) -> DataFrame:
     ``source`` is the path that states the licence: the file's own, or that of the licence file
     inherited from; where there is none, all three are null.  Of several notices in a file the
     closest match counts, of equally close ones the last by name.  A null path has no directory
-    above it, a null text no notice; repeated rows stay.
+    above it, a null text no notice; repeated rows stay, and rows that share a path keep to their own text.
     """
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(CUE))
     parts = F.when(F.coalesce(name.rlike(LICENCE_FILE), F.lit(False)), F.array(text)).otherwise(F.array_distinct(lines))
-    found = written(files.select("path", F.explode(parts).alias("notice")), "notices")
+    version = F.xxhash64(text).alias("version")
+    found = written(files.select("path", version, F.explode(parts).alias("notice")), "notices")
     matched = written(matched_notices(found.groupBy("notice").agg(F.count("*").alias("files"))), "matched-notices")
-    own = found.join(matched, "notice").groupBy("path").agg(
+    own = found.join(matched, "notice").groupBy("path", "version").agg(
         F.max_by("license", F.struct("cosine", "license")).alias("license"), F.max("cosine").alias("cosine")
     )
     own = written(own, "stated-licences")
@@ -110,9 +111,11 @@ def file_licenses(files: DataFrame) -> DataFrame:
     )
     # Written, so that the join below shuffles both sides and can split a folder with very many files.
     nearest = written(nearest, "inherited-licences")
+    own = own.withColumnsRenamed({"path": "own_path", "version": "own_version"})
+    same_file = F.col("path").eqNullSafe(F.col("own_path")) & (F.col("version") == F.col("own_version"))
     return (
-        files.select("path", _parent(F.col("path")).alias("folder"))
-        .join(own, "path", "left").join(nearest, "folder", "left")
+        files.select("path", version, _parent(F.col("path")).alias("folder"))
+        .join(own, same_file, "left").join(nearest, "folder", "left")
         .select(
             "path",
             F.coalesce("license", "given.license").alias("license"),
