@@ -34,3 +34,11 @@ def test_odd_pages(spark):
     out = sorted((tuple(r) for r in m.extract_main_text(pages).collect()), key=lambda r: r[0])
     assert out == [(1, "u", "", 0), (2, None, "", 0), *[(3, "u", TEXT, len(TEXT))] * 2, (4, "u", "cut &", 5), (5, "u", "", 0)]
     assert m.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_articles_in_other_languages_stay():
+    link = '<p><a href="/s">Source of this article</a></p>'
+    for words in ("潮の満ち引きは月と太陽の引力によって起こる現象である。" * 4, "A tenger szintje naponta kétszer emelkedik, majd süllyed vissza. " * 3):
+        assert m.main_text(f"<p>{words}</p><p>{words}</p>{link}") == "\n".join([words.strip()] * 2)
+    russian = "Уровень моря поднимается и опускается два раза в день, и это зависит от луны и от солнца."
+    assert m.first_pass(russian, 0.0)

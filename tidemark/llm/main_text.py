@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import load
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = frozenset(
     """
     a an and are as at be by for from have in is it not of on or that the this to was were will with you
     au aux avec ce dans de des du elle en est et il je la le les ne nous on ou par pas plus pour que qui se sont sur un une vous
     als auch auf aus bei das dem den der des die ein eine er es für ich im ist mit nicht sich sie sind und von wie wir zu zum
     al como con del el ella ellos es esta ha las lo los más me mi muy no para pero por se si sin su sus también una y
+    alla anche che con da dal dalla degli dei del della delle di gli ha il lo ma nel nella non per più sono è
+    ao aos as com da das do dos em foi mais mas na nas não no nos o os ou pela pelo são seu sua um uma é
+    aan bij dat de deze die door een en er het hij ik maar met naar niet ook om op te uit van voor was wat ze zijn
+    ale dla do i jak jest już lub na nie od oraz po przez się są tak to tym w z za że
+    а бы был была было в во все для до его ее за и из или их к как когда которые на не но о об он она они от по при с так то у что это я
     """.split()
 )
 STOP_DENSITY = 0.2
@@ -147,7 +152,12 @@ def first_pass(text: str, link_density: float) -> bool | None:
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
-    """Give undecided blocks the label of the nearest decided one; ties, and pages with none, count as content."""
+    """Give undecided blocks the label of the nearest decided one; ties count as content.
+
+    Where nothing was decided as content, as in languages without stop words here, all undecided blocks are.
+    """
+    if True not in labels:
+        return [label is None for label in labels]
     before: list[tuple[int, bool]] = []
     near = (len(labels), True)
     for label in labels:
