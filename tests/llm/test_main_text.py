@@ -42,3 +42,13 @@ def test_articles_in_other_languages_stay():
         assert m.main_text(f"<p>{words}</p><p>{words}</p>{link}") == "\n".join([words.strip()] * 2)
     russian = "Уровень моря поднимается и опускается два раза в день, и это зависит от луны и от солнца."
     assert m.first_pass(russian, 0.0)
+
+
+def test_marks_around_the_whole_article_are_ignored():
+    text = "The tide is the rise and fall of the sea, and it is caused by the moon and the sun."
+    side = '<div class="newsletter">Join the list of the week</div><div id="comments"><p>' + f"{text} I was there. " * 9 + "</p></div>"
+    assert m.main_text(f"<body><form id=aspnetForm><div><p>{text}</p><p>{text}</p></div>{side}</form></body>") == f"{text}\n{text}"
+    widget = f'<div class="elementor-widget-container"><p>{text}</p></div>'
+    assert m.main_text(f"<article>{widget * 3}</article>{side}") == "\n".join([text] * 3)
+    assert m.main_text("<form><p>潮の満ち引きは月と太陽の引力によって起こる。</p></form>") == "潮の満ち引きは月と太陽の引力によって起こる。"
+    assert m.main_text(f"<p>{text}</p><form>Search in the archive</form>") == text

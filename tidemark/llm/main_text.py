@@ -2,6 +2,7 @@
 
 Markup is cut into blocks at block-level tags.  Blocks inside menus, page headers, footers,
 sidebars, notices, adverts, forms and reader comments go at once, as told by tag, role and class.
+A mark that covers most of the page's text, such as a form around the whole page, tells nothing and is ignored.
 The first pass decides the clear cases among the rest: mostly links is boilerplate; a run of text
 with enough stop words is content.  The second pass gives every undecided block, mostly short
 ones, the label of its nearest decided neighbour.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,6 +58,14 @@ DROPPED_NAMES = frozenset(
     """.split()
 )
 PAGE_HEADER_NAMES = frozenset("header masthead topbar".split())
+#: Marks of elements that are no part of the article even if they hold most of the text.
+NEVER_ARTICLE = frozenset(
+    """
+    aside button comment comments consent contentinfo cookie cookies disqus footer gdpr head iframe nav noscript object related replies
+    reply respond select svg template
+    """.split()
+)
+_NO_MARKS: frozenset[str] = frozenset()
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -70,50 +80,52 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class _Block:
-    __slots__ = ("parts", "linked", "inside")
+    __slots__ = ("parts", "inside")
 
     def __init__(self, inside: bool):
-        self.parts: list[str] = []
-        self.linked: list[str] = []
+        self.parts: list[tuple[str, bool, frozenset[str]]] = []  # text, linked, marks
         self.inside = inside
 
 
-def _dropped(tag: str, rest: str, inside: bool) -> bool:
-    """Whether an element is no part of the article; a header within the article is."""
-    if tag in DROPPED_TAGS or tag == "header" and not inside:
-        return True
+def _marks(tag: str, rest: str, inside: bool) -> frozenset[str]:
+    """What tells that an element is no part of the article; a header within the article is."""
+    marks = {tag} if tag in DROPPED_TAGS or tag == "header" and not inside else set()
     for kind, *values in _ATTRIBUTE.findall(rest) if "=" in rest else ():
         value = "".join(values)
         if kind.lower() == "role":
-            if value.lower() in DROPPED_ROLES:
-                return True
+            marks |= {value.lower()} & DROPPED_ROLES
         elif tag not in ("html", "body", "article", "main") or "comment" in value.lower():
             names = {p.lower() for p in _NAME_PARTS.findall(value)}
-            if names & DROPPED_NAMES or not inside and names & PAGE_HEADER_NAMES:
-                return True
-    return False
+            marks |= names & DROPPED_NAMES | (_NO_MARKS if inside else names & PAGE_HEADER_NAMES)
+    return frozenset(marks) if marks else _NO_MARKS
+
+
+def _telling(parts: list[tuple[str, bool, frozenset[str]]]) -> frozenset[str]:
+    """The marks in ``parts`` without those that cover most of the text that is not linked."""
+    held: Counter[frozenset[str]] = Counter()
+    for text, linked, marks in parts:
+        held[marks] += 0 if linked else len("".join(text.split()))
+    total = sum(held.values())
+    return frozenset(m for m in frozenset().union(*held) if 2 * sum(n for marks, n in held.items() if m in marks) <= total)
 
 
 def blocks(page: str) -> list[tuple[str, float, bool]]:
     """Text, share of linked characters, and whether inside the article element, of every block left."""
     found, block = [], _Block(False)
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, dropped, inside the article; flags hold for all within
-    dropped = inside = False
+    open_tags: list[tuple[str, frozenset[str], bool]] = []  # tag, marks, inside the article; they hold for all within
+    marks, inside = _NO_MARKS, False
     links = at = 0
 
     def text_until(end: int) -> None:
-        if not dropped and end > at:
-            text = html.unescape(page[at:end])
-            block.parts.append(text)
-            if links:
-                block.linked.append(text)
+        if end > at and not marks & NEVER_ARTICLE:
+            block.parts.append((html.unescape(page[at:end]), bool(links), marks))
 
     for mark in _MARKUP.finditer(page):
         text_until(mark.start())
         at = mark.end()
         tag = (mark["tag"] or "").lower()
         if tag == "br":
-            block.parts.append(" ")
+            block.parts.append((" ", False, _NO_MARKS))
         if not tag or tag in VOID_TAGS and tag != "hr":
             continue
         if tag in BLOCK_TAGS and block.parts:
@@ -129,16 +141,23 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
             if tag in BLOCK_TAGS:
                 while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] not in BLOCK_TAGS | DROPPED_TAGS or open_tags[-1][0] == tag == "li"):
                     open_tags.pop()
-                _, dropped, inside = open_tags[-1] if open_tags else ("", False, False)
-            out = dropped or _dropped(tag, mark["rest"], inside)
-            if tag in BLOCK_TAGS or out != dropped:
-                open_tags.append((tag, out, inside or tag in ("article", "main")))
-        _, dropped, inside = open_tags[-1] if open_tags else ("", False, False)
+                _, marks, inside = open_tags[-1] if open_tags else ("", _NO_MARKS, False)
+            new = marks | _marks(tag, mark["rest"], inside)
+            if tag in BLOCK_TAGS or new != marks:
+                open_tags.append((tag, new, inside or tag in ("article", "main")))
+        _, marks, inside = open_tags[-1] if open_tags else ("", _NO_MARKS, False)
         block.inside = inside
     text_until(len(page))
     found.append(block)
-    size = lambda parts: len("".join("".join(parts).split()))
-    return [(t, size(b.linked) / size(b.parts), b.inside) for b in found if (t := " ".join("".join(b.parts).split()))]
+    telling = _telling([part for b in found for part in b.parts])
+    size = lambda text: len("".join(text.split()))
+    left = []
+    for block in found:
+        parts = [(text, linked) for text, linked, marks in block.parts if not marks & telling]
+        whole = "".join(text for text, _ in parts)
+        if text := " ".join(whole.split()):
+            left.append((text, size("".join(t for t, linked in parts if linked)) / size(whole), block.inside))
+    return left
 
 
 def first_pass(text: str, link_density: float) -> bool | None:
