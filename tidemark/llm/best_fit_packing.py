@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,8 @@ END_ID = 2
 OPEN_SEQUENCES = 4096
 #: Pieces that one task places.
 TASK_PIECES = 50_000
-#: Tokenized words kept for reuse by a task.
-_KNOWN_WORDS = 500_000
+#: Tokenized words that a Python worker keeps for its next texts and tasks, some 200 bytes each.
+_KNOWN_WORDS = 750_000
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 _PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= )")
@@ -76,17 +78,23 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers, without special tokens."""
+        """The ids as unsigned 32-bit numbers, without special tokens."""
         words, known = _BEFORE_WORD.split(text) if text else [], self.known
         new = [word for word in dict.fromkeys(words) if word not in known]
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoded.ids, "<u4").tobytes()
+            known[word] = array("I", encoded.ids).tobytes()
         ids = b"".join([known[word] for word in words])
         if len(known) > _KNOWN_WORDS:
             known.clear()
         return ids
 
 
+@lru_cache(1)
+def _worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which Spark reuses for many tasks."""
+    return WordTokenizer(definition)
+
+
 def tokenizer_definition(folder: str | None = None) -> str:
     """The tokenizer file in ``folder`` (default: environment variable TOKENIZER_DIR), under two megabytes."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), encoding="utf-8") as file:
@@ -98,11 +106,11 @@ def tokenized_pieces(docs: DataFrame, definition: str, most: int = SEQUENCE_TOKE
 
     Longer documents are cut from the end, so only their first piece can be shorter.  A null text is an empty one.
     """
-    end = np.array([END_ID], "<u4").tobytes()
+    end = array("I", [END_ID]).tobytes()
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives each core a task
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _worker_tokenizer(definition)
         for batch in source:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
