@@ -1,11 +1,13 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import sf_dir
 from tidemark.plans import commerce, messages, population, posts, storage, textstats, weblog
-from tidemark.session import scratch_path
+from tidemark.session import checkpointed, scratch_path, settings
 
 PYTHON_NODES = (
     "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas",
@@ -101,3 +103,45 @@ def test_parsing_stays_inside_whole_stage_code_generation(spark, data):
     assert re.search(r"\*\(\d+\) Generate inline", plan_text)
     assert re.search(r"\*\(\d+\) Filter", plan_text)
     assert re.search(r"\*\(\d+\) Generate inline", log_text)
+
+
+def test_counted_lines_are_sorted_once(spark, tmp_path):
+    lines = spark.range(5000).select(F.concat(F.col("id") % 1000, F.lit(" é")).alias("value")).repartition(8)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counted = checkpointed(textstats.line_frequencies(lines))
+    textstats.save_line_frequencies(counted, f"{tmp_path}/text")
+    want = sorted(f"{i} é" for i in range(1000))
+    assert [tuple(row) for row in counted.collect()] == [(line, 5) for line in want]
+    assert counted.rdd.getNumPartitions() > 1 and "Exchange" not in formatted(counted)
+    parts = sorted(tmp_path.glob("text/part-*"))
+    assert [line for part in parts for line in part.read_text().splitlines()] == [f"({line},5)" for line in want]
+
+
+def test_years_have_few_files_and_a_busy_year_is_split(spark, data):
+    orders = commerce.run_ingest_orders(spark, data).repartition(8)
+    files = lambda stored: Counter(r.year for r in stored.select("year", F.input_file_name().alias("file")).distinct().collect())
+    few = files(storage.year_folders(orders, scratch_path(spark, "years")))
+    assert len(few) > 10 and max(few.values()) <= 2
+    busy = orders.withColumn("deal_date", F.when(F.col("line_no") % 4 > 0, F.to_date(F.lit("2014-01-01"))).otherwise(F.col("deal_date")))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        split = files(storage.year_folders(busy, scratch_path(spark, "years")))
+    assert split[2014] >= 4
+
+
+def test_a_database_copy_computes_its_input_once(spark):
+    rows = spark.range(40).select(
+        F.lit("f").alias("file_name"), F.col("id").alias("line_no"), (F.col("id") + 5).alias("uid"), F.lit("F").alias("gender"), F.lit(1).alias("age"),
+        F.lit(None).cast("date").alias("register_date"), F.lit("R").alias("role"), F.lit("N").alias("region"),
+    )
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    url = storage.embedded_database_url(spark, "users")
+    stored = storage.users_to_database(rows.mapInPandas(counted, rows.schema), url)
+    assert sorted(r.uid for r in stored.collect()) == [*range(5, 45)]
+    assert seen.value == 40
+    assert storage.users_to_database(rows.limit(0), storage.embedded_database_url(spark, "empty")).count() == 0

@@ -9,9 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import weblog
+from tidemark.plans import messages, weblog
+from tidemark.session import settings
 from tidemark.sources.topics import TopicLog
-from tidemark.streaming import relay, replay, reports, sinks, wordcount
+from tidemark.streaming import buckets, relay, replay, reports, sinks, state, wordcount
 from tidemark.streaming.sources import directory_stream, run_until_done, socket_stream
 
 WORDS = "arrived_at timestamp, ts timestamp, host string, value string"
@@ -351,3 +352,83 @@ def test_daily_traffic_adds_late_lines_to_their_day(spark, workdir):
         run_until_done(reports.start_daily_traffic(land.stream(), engines, f"{workdir}/out", f"{workdir}/ckpt", interval=None))
     totals = reports.read_daily_traffic(spark, f"{workdir}/out").where("metric = 'total'").collect()
     assert {(r.day, r.pv) for r in totals} == {(dt.date(2026, 3, 2), 2), (dt.date(2026, 3, 3), 1), (None, 1)}
+
+
+def test_copies_in_different_batches_count_once(spark, workdir):
+    # made-up log lines and posts; every landing file comes twice
+    engines = spark.createDataFrame([], "host string, param string")
+    log = Landing(spark, f"{workdir}/log", "arrived_at timestamp, file_name string, line_no bigint, value string")
+    posts = Landing(spark, f"{workdir}/posts", "file_name string, line_no bigint, value string")
+    line = '10.0.0.1 - - [02/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 1 "-" "-"'
+    for numbers in (range(20), range(20), range(15, 25)):
+        log.add([(dt.datetime(2026, 3, 3), "f1", n, line) for n in numbers])
+        posts.add([("f1", n, '{"id": %d}' % (n % 2)) for n in numbers])
+    run_until_done(reports.start_daily_traffic(log.stream(), engines, f"{workdir}/days", f"{workdir}/c1", interval=None))
+    totals = reports.read_daily_traffic(spark, f"{workdir}/days").where("metric = 'total'").collect()
+    assert [(r.day, r.pv) for r in totals] == [(dt.date(2026, 3, 2), 25)]
+    run_until_done(reports.start_current_posts(posts.stream(), f"{workdir}/current", f"{workdir}/c2", interval=None))
+    assert dict(reports.read_current_posts(spark, f"{workdir}/current").select("id", "versions").collect()) == {0: 13, 1: 12}
+
+
+def test_a_busy_partition_is_looked_up_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(state, "OFFSETS_PER_BLOCK", 100)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, shuffled):
+        offsets = spark.range(6000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+        processed = spark.createDataFrame(
+            [("t", 0, 0, 150), ("t", 0, 199, 1000), ("t", 0, 5999, 7000), ("u", 0, 0, 9000)],
+            "topic string, partition int, first_offset long, next_offset long",
+        )
+        fresh = state.unseen_records(offsets.union(offsets.limit(500)), processed)
+        tasks = fresh.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in tasks) == 49 + 4999
+        assert len(tasks) >= 6 and max(r["count"] for r in tasks) < 2500
+        assert sorted(r.offset for r in fresh.collect()) == [*range(150, 199), *range(1000, 5999)]
+
+
+def test_one_new_word_rewrites_one_bucket(spark, workdir):
+    land, out = Landing(spark, workdir, WORDS), f"{workdir}/out"
+    now = dt.datetime(2026, 3, 2)
+    start = lambda: wordcount.start_running_word_count(land.stream(), out, f"{workdir}/ckpt", interval=None)
+    land.add([(now, now, "h", " ".join(f"w{i}" for i in range(200)))])
+    run_until_done(start())
+    files = lambda: set(glob.glob(f"{out}/bucket=*/slot=*/*.parquet"))
+    first = files()
+    assert len({path.split("/bucket=")[1].split("/")[0] for path in first}) == buckets.BUCKETS
+    for total in (2, 3, 4):
+        before = files()
+        land.add([(now, now, "h", "w7")])
+        progress = run_until_done(start()).recentProgress
+        assert len({path.rsplit("/", 2)[0] for path in files() - before}) == 1
+        counts = dict(wordcount.read_running_word_count(spark, out).collect())
+        assert counts == {f"w{i}": 1 for i in range(200)} | {"w7": total}
+    assert any(name.startswith("rocksdb") for name in progress[0]["stateOperators"][0]["customMetrics"])
+    assert len(files() & first) >= len(first) - 2
+
+
+def test_a_replayed_merge_changes_nothing(spark, workdir):
+    rows = lambda *pairs: spark.createDataFrame(pairs, "word string, count bigint")
+    add = lambda stored, new: stored.union(new).groupBy("word").agg(F.sum("count").alias("count"))
+    for batch_id, batch in enumerate([rows(("a", 1), ("b", 1)), rows(("a", 5)), rows(("a", 2), ("c", 1))]):
+        for _ in range(2):  # the second time as after a failure
+            buckets.merge(batch, "word", add, f"{workdir}/t", batch_id, buckets=3)
+    assert dict(buckets.read(spark, f"{workdir}/t", "word string, count bigint").collect()) == {"a": 8, "b": 1, "c": 1}
+    buckets.merge(rows(), "word", add, f"{workdir}/t", 3, buckets=3)
+    assert buckets.read(spark, f"{workdir}/t", "word string, count bigint").count() == 3
+
+
+def test_merged_live_streams_forget_old_records(spark, workdir):
+    land, out = Landing(spark, workdir, ENVELOPE), f"{workdir}/out"
+    start = dt.datetime(2026, 3, 2)
+    record = lambda i: (None, b"v", "chat-en", i % 3, i, start + dt.timedelta(minutes=i), 0, None)
+    for batch in range(10):
+        fresh = range(40 * batch, 40 * batch + 40)
+        land.add([record(i) for i in [*fresh, *fresh[:5], *range(max(0, fresh[0] - 5), fresh[0])]])  # copies in this batch and of the last
+    members = messages.consumer_streams(land.stream())
+    merged = messages.merge_streams(*members, redelivery="1 hour")
+    query = merged.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{workdir}/c").trigger(availableNow=True).start()
+    progress = run_until_done(query).recentProgress
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [*range(400)]
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in progress]
+    assert len(kept) >= 10 and max(kept) < 200
+    assert messages.receiver_union(land.stream()).isStreaming

@@ -148,16 +148,30 @@ def consumer_streams(envelope: DataFrame, topics: Sequence[str] = CHAT_TOPICS, c
     return [mine.where(F.pmod(F.col("partition"), F.lit(consumers)) == i) for i in range(consumers)]
 
 
-def merge_streams(*streams: DataFrame) -> DataFrame:
-    """Merge consumer streams by column name (duplicates kept), then take each record once, decoded."""
+def merge_streams(*streams: DataFrame, redelivery: str = "1 day") -> DataFrame:
+    """Merge consumer streams by column name (duplicates kept), then take each record once, decoded.
+
+    A live stream remembers a record for ``redelivery`` of record time, so its state does not grow with
+    the stream's age; records that come later than that behind the newest one are left out.
+    """
     merged = streams[0]
     for s in streams[1:]:
         merged = merged.unionByName(s)
-    return records(merged, "value").select("topic", "partition", "offset", utf8_text(F.col("value")).alias("value"))
+    if merged.isStreaming:
+        timed = merged.select(*RECORD_KEY, "timestamp", "value").withWatermark("timestamp", redelivery)
+        once = timed.dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    else:
+        once = records(merged, "value")
+    return once.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("value"))
 
 
 def receiver_union(envelope: DataFrame, topics: Sequence[str] = CHAT_TOPICS, consumers: int = 3) -> DataFrame:
-    """One stream from the members of a consumer group that split the topics' partitions."""
+    """One stream from the members of a consumer group that split the topics' partitions.
+
+    A stored table needs no consumers: what they would read between them is read in one scan.
+    """
+    if not envelope.isStreaming:
+        return merge_streams(envelope.where(F.col("topic").isin(list(topics))))
     return merge_streams(*consumer_streams(envelope, topics, consumers))
 
 

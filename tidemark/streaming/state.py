@@ -11,6 +11,7 @@ Processed offsets are saved as ranges ``[first_offset, next_offset)`` per
 topic and partition.  A record is new exactly when no range holds its offset,
 whatever order records arrive in: a re-delivery is skipped, a late record
 is not lost.  Offsets without gaps take one row per topic and partition.
+Lines of landing files are told apart in the same way, by file and line number.
 
 Batch ids start at 0 again when a stream gets a new checkpoint.  Outputs and
 snapshots are therefore kept apart by ``run=<checkpoint>``, and the first
@@ -20,17 +21,32 @@ batch of a run goes on from the offsets that earlier runs saved.
 from __future__ import annotations
 
 import hashlib
+from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import RECORD_KEY, one_row_per
+from tidemark.session import settings
 
 SNAPSHOT_SCHEMA = "topic string, partition int, first_offset bigint, next_offset bigint, batch_id bigint"
 LEDGER_SCHEMA = SNAPSHOT_SCHEMA + ", run string"
 RANGE = ("topic", "partition", "first_offset", "next_offset")
 OFFSETS_PER_BLOCK = 100_000
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started inside keep their state in RocksDB, on disk, and save only what a batch changed.
+
+    The default store keeps all state in executor memory.  A stream that goes on from a checkpoint stays with the
+    store it began with.
+    """
+    return settings(spark, LARGE_STATE)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -77,11 +93,10 @@ def joined_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
-    """The offsets of distinct records as ranges, found in blocks so that no task orders a whole partition."""
-    block = F.floor(F.col("offset") / F.lit(OFFSETS_PER_BLOCK))
+    """The offsets of records as ranges, found in blocks so that no task orders a whole partition."""
     order = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
-    placed = records.select(*RECORD_KEY, block.alias("_block")).withColumn(
-        "_range", F.col("offset") - F.row_number().over(order)
+    placed = records.select(*RECORD_KEY, _block(F.col("offset")).alias("_block")).withColumn(
+        "_range", F.col("offset") - F.dense_rank().over(order)
     )
     return (
         placed.groupBy("topic", "partition", "_block", "_range")
@@ -90,6 +105,10 @@ def offset_ranges(records: DataFrame) -> DataFrame:
     )
 
 
+def _block(offset: Column) -> Column:
+    return F.floor(offset / F.lit(OFFSETS_PER_BLOCK))
+
+
 def processed_before(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
     """The offset ranges processed before ``batch_id``; ``ledger_dir`` is a folder of :func:`run_dir`.
 
@@ -109,16 +128,38 @@ def processed_offsets(spark: SparkSession, root: str) -> DataFrame:
     return joined_ranges(read_or_empty(spark, root, LEDGER_SCHEMA))
 
 
+def not_processed(records: DataFrame, processed: DataFrame) -> DataFrame:
+    """Records whose offsets lie in no processed range.
+
+    Ranges are looked up by block of offsets: those of a busy partition are
+    spread over as many tasks as it has blocks, not sent to one.
+    """
+    reached = F.sequence(_block(F.col("first_offset")), _block(F.col("next_offset") - 1))
+    done = processed.select(*RANGE, F.explode(reached).alias("_block")).alias("d")
+    rows = records.withColumn("_block", _block(F.col("offset"))).alias("r")
+    same = [F.col(f"r.{name}") == F.col(f"d.{name}") for name in ("topic", "partition", "_block")]
+    inside = (F.col("r.offset") >= F.col("d.first_offset")) & (F.col("r.offset") < F.col("d.next_offset"))
+    return rows.join(done, [*same, inside], "left_anti").drop("_block")
+
+
 def unseen_records(batch: DataFrame, processed: DataFrame) -> DataFrame:
     """Records of a batch not yet processed, each (topic, partition, offset) once."""
-    once = one_row_per(batch, RECORD_KEY).alias("r")
-    done = processed.alias("d")
-    same = (F.col("r.topic") == F.col("d.topic")) & (F.col("r.partition") == F.col("d.partition"))
-    inside = (F.col("r.offset") >= F.col("d.first_offset")) & (F.col("r.offset") < F.col("d.next_offset"))
-    return once.join(done, same & inside, "left_anti")
+    return not_processed(one_row_per(batch, RECORD_KEY), processed)
 
 
-def save_processed(processed: DataFrame, fresh: DataFrame, ledger_dir: str, batch_id: int) -> None:
-    """Save the offsets processed after ``batch_id``: those before it and those of its ``fresh`` records."""
-    ranges = joined_ranges(processed.unionByName(offset_ranges(fresh)))
+def as_records(lines: DataFrame) -> DataFrame:
+    """Lines of landing files with the key of message records: the file is the topic, the line number the offset."""
+    return lines.select("*", F.col("file_name").alias("topic"), F.lit(0).alias("partition"), F.col("line_no").alias("offset"))
+
+
+def save_processed(processed: DataFrame, records: DataFrame, ledger_dir: str, batch_id: int) -> None:
+    """Save the offsets processed after ``batch_id``: those before it and those of its ``records``, new or not."""
+    ranges = joined_ranges(processed.unionByName(offset_ranges(records)))
     write_snapshot(ranges, ledger_dir, batch_id)
+
+
+def records_added(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``topic, partition, records``: how many more offsets the ranges ``after`` hold than those ``before``."""
+    size = F.col("next_offset") - F.col("first_offset")
+    sizes = after.select("topic", "partition", size.alias("size")).union(before.select("topic", "partition", -size))
+    return sizes.groupBy("topic", "partition").agg(F.sum("size").alias("records")).where("records > 0")
