@@ -1,5 +1,6 @@
 """File sources and sinks, row operators, generic ingest and the sample generators."""
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -136,3 +137,22 @@ def test_tokens_without_the_empty_ones(spark):
     lines = spark.createDataFrame([("a  b",), ("",)], "value string")
     assert [tuple(r) for r in tokenize(lines, keep=(), drop_empty=True).collect()] == [(1, "a"), (3, "b")]
     assert tokenize(lines, keep=()).count() == 4
+
+
+def test_files_for_other_tools_change_no_value(spark):
+    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "\\N", "null", "#c", "a\nb", "a\r\nb", "\r", "\n", "\t x\t", "é語😀", "\u2028", "\ufeffx"]
+    columns = "id bigint, at timestamp, text string, n bigint"
+    at = dt.datetime(2026, 3, 2, 1, 2, 3, 456789)
+    rows = [(i, at if i % 2 else None, text, None if i % 3 else i) for i, text in enumerate(texts)]
+    path = scratch_path(spark, "handover")
+    files.exchange_sink(spark.createDataFrame(rows, columns).select("n", "text", "id", "at"), path, rows_per_file=4)
+    table = f"handover_{uuid.uuid4().hex[:8]}"
+    try:
+        assert sorted(map(tuple, storage.load_exchanged(spark, path, table, columns).collect())) == rows
+        assert storage.load_exchanged(spark, path, table, columns).count() == 2 * len(rows)
+        lacking = scratch_path(spark, "handover")
+        files.exchange_sink(spark.createDataFrame(rows, columns).drop("n"), lacking)
+        with pytest.raises(ValueError, match="'n'"):
+            storage.load_exchanged(spark, lacking, table, columns)
+    finally:
+        spark.sql(f"DROP TABLE {table}")

@@ -3,8 +3,10 @@
 import datetime as dt
 import glob
 import os
+import re
 import shutil
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -432,3 +434,16 @@ def test_merged_live_streams_forget_old_records(spark, workdir):
     kept = [p["stateOperators"][0]["numRowsTotal"] for p in progress]
     assert len(kept) >= 10 and max(kept) < 200
     assert messages.receiver_union(land.stream()).isStreaming
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_audit_records_go_to_one_topic_per_action(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{data}/topic_messages.parquet").where("topic = 'audit-log'").collect()
+    want = Counter()
+    for key, value in {(r.partition, r.offset): (r.key, r.value) for r in rows}.values():
+        action = bytes(value or b"").decode("utf-8", "replace").split(" ")[0]
+        fits = re.fullmatch("[A-Za-z0-9._-]{1,200}", action)
+        want[f"action-{action}" if fits else "unrouted-actions", key, value] += 1
+    got = Counter(map(tuple, replay.run_audit_topic_split(spark, data).collect()))
+    assert got == want and len({topic for topic, _, _ in got}) > 2

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.codec import HOUR_MICROS, utc_floor, utf8_text
@@ -142,6 +142,12 @@ def audit_actions_by_user(envelope: DataFrame, topic: str = AUDIT_TOPIC) -> Data
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
+def action_topic(value: Column) -> Column:
+    """The topic for an audit record's action, its first word: ``action-<action>``, or ``unrouted-actions`` if no topic may have that name."""
+    action = F.get(space_tokens(utf8_text(value)), 0)
+    return F.when(action.rlike(r"\A[A-Za-z0-9._-]{1,200}\z"), F.concat(F.lit("action-"), action)).otherwise(F.lit("unrouted-actions"))
+
+
 def consumer_streams(envelope: DataFrame, topics: Sequence[str] = CHAT_TOPICS, consumers: int = 3) -> list:
     """The streams of ``consumers`` members of one group: member ``i`` reads partitions ``p % consumers == i``."""
     mine = envelope.where(F.col("topic").isin(list(topics)))

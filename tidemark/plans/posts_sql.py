@@ -26,6 +26,10 @@ WITH lines AS (
 
 TWEET_USER_COLUMNS_SQL = POSTS_CTE + "SELECT file_name, line_no, id, user_name, user_age, city, state FROM posts"
 
+POSTS_FILE_HANDOVER_SQL = POSTS_CTE + """
+SELECT file_name, line_no, id, created_at, retweetCount, text, lang, user_name, user_age, city AS user_city, state AS user_state FROM posts
+"""
+
 LEAST_RETWEETED_SQL = POSTS_CTE + """
 SELECT CAST(rank AS INTEGER) AS rank, id, text, retweetCount FROM (
     SELECT *, row_number() OVER (ORDER BY retweetCount ASC NULLS FIRST, id, file_name, line_no) AS rank FROM posts

@@ -24,6 +24,7 @@ from tidemark.operators.topk import top_k_per_group
 from tidemark.sources.tables import load
 
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
+PEAK_SPAN_MICROS = 60_000_000
 VISIT_PAUSE_MICROS = 30 * 60 * 1_000_000
 
 
@@ -283,6 +284,21 @@ def visit_sessions(lines: DataFrame, engines: DataFrame, pause_micros: int = VIS
     )
 
 
+def peak_request_rates(lines: DataFrame, span_micros: int = PEAK_SPAN_MICROS) -> DataFrame:
+    """The most requests of each client address within any ``span_micros``, and when such a span first starts.
+
+    Requests are counted per client and request time before any are put in order.  Log times are whole
+    seconds, so a crawler's rows are bounded by the time the log covers, not by its requests.
+    """
+    log = attributed_log(lines, None, fields=("ip", "request_time"))
+    timed = log.where(F.col("ip").isNotNull() & F.col("request_time").isNotNull())
+    moments = timed.groupBy("ip", F.unix_micros("request_time").alias("start")).agg(F.count(F.lit(1)).alias("requests"))
+    ahead = Window.partitionBy("ip").orderBy("start").rangeBetween(0, span_micros - 1)
+    fullest = F.max(F.struct("in_span", -F.col("start")))  # of equal spans the earliest
+    clients = moments.withColumn("in_span", F.sum("requests").over(ahead)).groupBy("ip").agg(F.sum("requests").alias("requests"), fullest.alias("peak"))
+    return clients.select("ip", "requests", F.col("peak.in_span").alias("peak_requests"), F.timestamp_micros(-F.col("peak.col2")).alias("peak_start"))
+
+
 # Jobs over a data folder holding ``access_lines`` and ``search_engines``.
 
 
@@ -358,5 +374,9 @@ def run_visit_sessions(spark, data_dir):
     return visit_sessions(_log(spark, data_dir), _engines(spark, data_dir))
 
 
+def run_peak_request_rates(spark, data_dir):
+    return peak_request_rates(_log(spark, data_dir))
+
+
 def run_access_arrival_lag(spark, data_dir):
     return access_arrival_lag(_log(spark, data_dir))

@@ -157,6 +157,17 @@ SELECT ip, min(request_time) AS visit_start, max(request_time) AS visit_end, CAS
 FROM placed GROUP BY ip, visit
 """
 
+PEAK_REQUEST_RATES_SQL = ATTRIBUTED_LOG_CTE + """
+, timed AS (
+    SELECT ip, request_time, epoch_us(request_time) AS micros FROM log WHERE ip IS NOT NULL AND request_time IS NOT NULL
+), spans AS (
+    SELECT *, count(*) OVER (PARTITION BY ip ORDER BY micros RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) AS in_span FROM timed
+), ranked AS (SELECT *, max(in_span) OVER (PARTITION BY ip) AS peak FROM spans)
+SELECT ip, CAST(count(*) AS BIGINT) AS requests, CAST(max(peak) AS BIGINT) AS peak_requests,
+       min(request_time) FILTER (in_span = peak) AS peak_start
+FROM ranked GROUP BY ip
+"""
+
 DAILY_TRAFFIC_TABLE_SQL = ATTRIBUTED_LOG_CTE + """
 , dated AS (SELECT *, CAST(request_time AT TIME ZONE 'UTC' AS DATE) AS day FROM log)
 SELECT day, 'total' AS metric, CAST(NULL AS VARCHAR) AS key, CAST(count(*) AS BIGINT) AS pv FROM dated GROUP BY day

@@ -8,8 +8,7 @@ package on the cluster); everything downstream works on any envelope frame.
 
 ``TopicLog`` keeps topics as Parquet folders partitioned by topic, for jobs
 that must run where no broker is reachable.  Rows keep key, value and topic;
-the partition is the key's hash (as the default Kafka partitioner does) and
-offsets are not assigned.
+partitions and offsets are not assigned.
 """
 
 from __future__ import annotations
@@ -118,23 +117,12 @@ def kafka_stream_writer(
 class TopicLog:
     """Topics stored as Parquet below ``root``, one ``topic=<name>`` folder per topic."""
 
-    PARTITIONS = 3
-
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def _rows(self, df: DataFrame, topic: str | None) -> DataFrame:
-        topic_col = F.lit(topic) if topic is not None else F.col("topic")
-        part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64("key"), F.lit(self.PARTITIONS))
-        )
-        return df.select(
-            "key",
-            "value",
-            part.cast("int").alias("partition"),
-            F.current_timestamp().alias("timestamp"),
-            topic_col.alias("topic"),
-        )
+        target = F.lit(topic) if topic is not None else F.col("topic")
+        return df.select("key", "value", F.current_timestamp().alias("timestamp"), target.alias("topic"))
 
     def write(self, df: DataFrame, topic: str | None = None) -> None:
         """Append key/value rows to ``topic``, or to each row's own ``topic``."""
@@ -154,7 +142,7 @@ class TopicLog:
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         df = spark.read.schema(
-            "key binary, value binary, partition int, timestamp timestamp, topic string"
+            "key binary, value binary, timestamp timestamp, topic string"
         ).option("basePath", self.root).parquet(self.root)
         if topics is not None:
             df = df.where(F.col("topic").isin(list(topics)))
