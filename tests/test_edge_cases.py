@@ -65,7 +65,7 @@ def test_order_with_missing_price_is_quarantined(spark):
 def test_strict_ingest_fails_on_first_bad_line(spark):
     df = lines(spark, "1 2015-3-7 P001 10.00 7", "2 2015-3-7 P001  42")
     with pytest.raises(Exception, match="unparseable line"):
-        commerce.ingest_orders(df, strict=True).rows.collect()
+        commerce.ingest_orders(df, on_error="fail").rows.collect()
 
 
 def test_users_reject_impossible_dates_and_keep_extra_fields(spark):

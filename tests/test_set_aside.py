@@ -1,5 +1,8 @@
 """Lines that ingest jobs set aside, strict post parsing, and means of values."""
 
+import pytest
+
+from tidemark.operators import ingest
 from tidemark.operators.aggregates import register_partial_mean
 from tidemark.plans import commerce, messages, population, posts, quality, weblog
 from tidemark.sources.tables import load
@@ -22,6 +25,30 @@ def test_a_written_sentinel_is_not_set_aside(spark):
     assert sorted(r.value for r in population.people_rejects(lines).collect()) == ["", " 7 F x"]
 
 
+@pytest.mark.parametrize(
+    ("layout", "good", "stand_in"),
+    [
+        (population.PEOPLE, "1 F 160", (0, "C", -1)),
+        (commerce.USERS, "1 F 20 2011-2-3 R N", (0, "C", -1, None, None, None)),
+        (commerce.ORDERS, "1 2011-2-3 P 1.50 7", (0, None, None, None, 0)),
+    ],
+)
+def test_every_ingest_job_has_the_same_choices_for_bad_lines(spark, layout, good, stand_in):
+    rows = [("f", 1, good), ("f", 2, "bad line"), ("f", 2, "bad line"), ("f", 3, None)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, value string")
+    kept = ingest.ingest_lines(lines, layout)
+    assert [r.line_no for r in kept.rows.collect()] == [1]
+    assert sorted((r.line_no, r.value) for r in kept.rejects.collect()) == [(2, "bad line"), (3, "")]
+    visible = ingest.ingest_lines(lines, layout, "sentinel")
+    assert visible.rows.schema == kept.rows.schema and visible.rejects.count() == 2
+    assert {r.line_no: tuple(r)[2:] for r in visible.rows.where("line_no > 1").collect()} == {2: stand_in, 3: stand_in}
+    assert ingest.ingest_lines(lines.where("line_no = 1"), layout, "fail").rows.count() == 1
+    with pytest.raises(Exception, match="unparseable line f:[23]"):
+        ingest.ingest_lines(lines, layout, "fail").rows.collect()
+    with pytest.raises(ValueError, match="ignore"):
+        ingest.ingest_lines(lines, layout, "ignore")
+
+
 def test_posts_are_one_object_each(spark):
     values = ['{"id": 1}', '{"id": 2} junk', '{"id": 3}{"id": 4}', '{"id": 5},{"id": 6}', "[1]", ' {"id": 7} ']
     lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "file_name string, line_no long, value string")

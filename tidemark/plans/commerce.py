@@ -5,7 +5,7 @@ Users are ``uid gender age register_date role region`` and orders are
 parses when it has at least the required fields, its integer fields are
 integers, its date is a real calendar date (``yyyy-M-d``, padding optional)
 and, for orders, the price has at most two decimals.  Other lines go to a
-quarantine table, or fail the job in strict mode.
+quarantine table, fail the job or become a fixed row, as the caller chooses.
 
 Dates filter as ranges, prices are ``DECIMAL(12,2)`` compared numerically,
 and ids are ``BIGINT``.
@@ -14,7 +14,6 @@ and ids are ``BIGINT``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from tidemark.functions.dates import year_range, ymd_date
 from tidemark.functions.text import blank_fields, field, integer_or_null
 from tidemark.operators.aggregates import mergeable_aggregate, register_partial_mean
 from tidemark.operators.dedup import first_row_per, one_row_per
-from tidemark.operators.once import computed_once
+from tidemark.operators.ingest import QUARANTINE, Ingested, Layout, ingest_lines, tagged_lines
 from tidemark.session import scratch_path
 from tidemark.sources.tables import load
 
@@ -31,78 +30,41 @@ PRICE_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 USER_NAMES = ("uid", "gender", "age", "register_date", "role", "region")
 
 
-@dataclass(frozen=True)
-class Ingested:
-    """Typed rows and the lines set aside (``file_name, line_no, value``)."""
-
-    rows: DataFrame
-    rejects: DataFrame
-
-
-def _split(lines: DataFrame, strict: bool, typed: dict, required) -> Ingested:
-    tagged = _tagged(lines, strict, typed, required)
-    rows = tagged.where("accepted").drop("accepted", "value")
-    rejects = tagged.where(~F.col("accepted")).select("file_name", "line_no", "value")
-    return Ingested(rows, rejects)
-
-
-def _tagged(lines: DataFrame, strict: bool, typed: dict, required) -> DataFrame:
-    """One row per distinct line: typed fields, an ``accepted`` flag, and the raw text of rejects.
-
-    Parsing and quarantining share this single projection, so writing it once
-    (partitioned by ``accepted``) ingests and quarantines in one pass.  The
-    split, each typed field and the flag are separate projections, so every
-    expression is evaluated once per line.  In strict mode the first line
-    that does not parse fails the job.
-    """
-    split = lines.select("file_name", "line_no", "value", blank_fields(F.col("value")).alias("_fields"))
-    fields = F.col("_fields")
-    parsed = computed_once(
-        split,
-        ["file_name", "line_no", "value"],
-        {"_n": F.size(fields), **{name: fn(fields) for name, fn in typed.items()}},
-    )
-    ok_col = (F.col("_n") >= required[0])
-    for name in required[1]:
-        ok_col = ok_col & F.col(name).isNotNull()
-    status = ok_col
-    if strict:
-        status = F.when(ok_col, F.lit(True)).otherwise(
-            F.raise_error(
-                F.concat(F.lit("unparseable line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-            ).cast("boolean")
-        )
-    flagged = parsed.select(
-        "file_name", "line_no", *typed, status.alias("accepted"), F.when(~ok_col, F.col("value")).alias("value")
-    )
-    return one_row_per(flagged)
-
-
-def ingest_users(lines: DataFrame, strict: bool = False, tagged: bool = False):
-    """Typed users and quarantined lines; ``tagged=True`` returns the single tagged table instead."""
-    typed = {
+USERS = Layout(
+    columns={
         "uid": lambda f: integer_or_null(field(f, 1), "bigint"),
         "gender": lambda f: field(f, 2),
         "age": lambda f: integer_or_null(field(f, 3), "int"),
         "register_date": lambda f: ymd_date(field(f, 4)),
         "role": lambda f: field(f, 5),
         "region": lambda f: field(f, 6),
-    }
-    required = (6, ("uid", "age", "register_date"))
-    return _split(lines, strict, typed, required) if not tagged else _tagged(lines, strict, typed, required)
-
-
-def ingest_orders(lines: DataFrame, strict: bool = False, tagged: bool = False):
-    """Typed orders and quarantined lines; ``tagged=True`` returns the single tagged table instead."""
-    typed = {
+    },
+    required=("uid", "age", "register_date"),
+    least_fields=6,
+    sentinel={"uid": 0, "gender": "C", "age": -1},
+)
+ORDERS = Layout(
+    columns={
         "order_id": lambda f: integer_or_null(field(f, 1), "bigint"),
         "deal_date": lambda f: ymd_date(field(f, 2)),
         "product_id": lambda f: field(f, 3),
         "price": lambda f: F.when(field(f, 4).rlike(PRICE_TEXT), field(f, 4).try_cast("decimal(12,2)")),
         "uid": lambda f: integer_or_null(field(f, 5), "bigint"),
-    }
-    required = (5, ("order_id", "deal_date", "price", "uid"))
-    return _split(lines, strict, typed, required) if not tagged else _tagged(lines, strict, typed, required)
+    },
+    required=("order_id", "deal_date", "price", "uid"),
+    least_fields=5,
+    sentinel={"order_id": 0, "uid": 0},
+)
+
+
+def ingest_users(lines: DataFrame, on_error: str = QUARANTINE) -> Ingested:
+    """Typed users, and the lines that are none; see :mod:`tidemark.operators.ingest`."""
+    return ingest_lines(lines, USERS, on_error)
+
+
+def ingest_orders(lines: DataFrame, on_error: str = QUARANTINE) -> Ingested:
+    """Typed orders, and the lines that are none; see :mod:`tidemark.operators.ingest`."""
+    return ingest_lines(lines, ORDERS, on_error)
 
 
 def user_fields_as_strings(lines: DataFrame, names: Sequence[str] = USER_NAMES) -> DataFrame:
@@ -381,7 +343,7 @@ def user_order_report(
     count_year: int = 2014,
     list_uid: int = 1,
     stats_uid: int = 10,
-    strict: bool = False,
+    on_error: str = QUARANTINE,
 ) -> DataFrame:
     """The user and order job.
 
@@ -392,8 +354,8 @@ def user_order_report(
     one row: a year's known orders and buyers, another year's order count and
     one user's price statistics.
     """
-    users = _ingest_once(spark, ingest_users(user_lines, strict, tagged=True), f"{out_dir}/users").rows
-    orders = _ingest_once(spark, ingest_orders(order_lines, strict, tagged=True), f"{out_dir}/orders").rows
+    users = _ingest_once(spark, tagged_lines(user_lines, USERS, on_error), f"{out_dir}/users").rows
+    orders = _ingest_once(spark, tagged_lines(order_lines, ORDERS, on_error), f"{out_dir}/orders").rows
     user_orders(users, orders, list_uid).write.mode("errorifexists").parquet(f"{out_dir}/user_orders")
 
     buyers = buyers_in_year(users, orders, buyer_year)

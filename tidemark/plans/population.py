@@ -13,9 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import blank_fields, field, integer_or_null
-from tidemark.operators.dedup import one_row_per
-from tidemark.operators.once import computed_once
+from tidemark.functions.text import field, integer_or_null
+from tidemark.operators.ingest import SENTINEL as SENTINEL_ROW
+from tidemark.operators.ingest import Layout, ingest_lines
 from tidemark.operators.topk import top_k
 from tidemark.session import scratch_path
 from tidemark.sources.tables import load
@@ -24,47 +24,27 @@ SENTINEL = (0, "C", -1)
 TALL_THRESHOLDS = {"M": 180, "F": 170}
 
 
-def ingest_people(lines: DataFrame) -> DataFrame:
-    """One typed row per distinct line; malformed lines become the sentinel row.
+PEOPLE = Layout(
+    columns={
+        "id": lambda f: integer_or_null(field(f, 1), "bigint"),
+        "gender": lambda f: field(f, 2),
+        "height": lambda f: integer_or_null(field(f, 3), "int"),
+    },
+    required=("id", "height"),
+    least_fields=3,
+    most_fields=3,
+    sentinel=dict(zip(("id", "gender", "height"), SENTINEL)),
+)
 
-    The split and the typed fields are separate projections, so each is
-    evaluated once per line.
-    """
-    ok, typed = _typed_people(lines, [])
-    parsed = computed_once(
-        typed,
-        ["file_name", "line_no"],
-        {
-            "id": F.when(ok, F.col("_id")).otherwise(F.lit(SENTINEL[0]).cast("bigint")),
-            "gender": F.when(ok, F.col("_gender")).otherwise(F.lit(SENTINEL[1])),
-            "height": F.when(ok, F.col("_height")).otherwise(F.lit(SENTINEL[2])).cast("int"),
-        },
-    )
-    return one_row_per(parsed)
+
+def ingest_people(lines: DataFrame, on_error: str = SENTINEL_ROW) -> DataFrame:
+    """One typed row per distinct line; malformed lines become the sentinel row unless ``on_error`` says otherwise."""
+    return ingest_lines(lines, PEOPLE, on_error).rows
 
 
 def people_rejects(lines: DataFrame) -> DataFrame:
-    """The distinct lines that :func:`ingest_people` replaces by the sentinel, unchanged."""
-    ok, typed = _typed_people(lines, ["value"])
-    return one_row_per(typed.where(~ok).select("file_name", "line_no", "value"))
-
-
-def _typed_people(lines: DataFrame, keep: list[str]):
-    """Whether a line is well formed, as an expression over the typed fields, and those fields."""
-    split = lines.select("file_name", "line_no", F.coalesce(F.col("value"), F.lit("")).alias("value")).withColumn("_fields", blank_fields(F.col("value")))
-    fields = F.col("_fields")
-    typed = computed_once(
-        split,
-        ["file_name", "line_no", *keep],
-        {
-            "_n": F.size(fields),
-            "_id": integer_or_null(field(fields, 1), "bigint"),
-            "_gender": field(fields, 2),
-            "_height": integer_or_null(field(fields, 3), "int"),
-        },
-    )
-    ok = (F.col("_n") == 3) & F.col("_id").isNotNull() & F.col("_height").isNotNull()
-    return ok, typed
+    """The distinct lines that are no person, unchanged."""
+    return ingest_lines(lines, PEOPLE).rejects
 
 
 def _is_sentinel():

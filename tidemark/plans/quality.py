@@ -12,8 +12,9 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.plans.commerce import ingest_orders, ingest_users
-from tidemark.plans.population import SENTINEL, ingest_people, people_rejects
+from tidemark.operators.ingest import tagged_lines
+from tidemark.plans.commerce import ORDERS, USERS, ingest_orders, ingest_users
+from tidemark.plans.population import PEOPLE, people_rejects
 from tidemark.plans.posts import is_one_object, load_posts
 from tidemark.session import scratch_path
 from tidemark.operators.dedup import one_row_per
@@ -31,13 +32,12 @@ def _per_file(table: str, flagged: DataFrame, rejected) -> DataFrame:
 
 def ingest_rejects(people: DataFrame, users: DataFrame, orders: DataFrame, posts: DataFrame) -> DataFrame:
     """Per input table and landing file: distinct lines and lines set aside by ingest (one pass each)."""
-    sentinel = (F.col("id") == SENTINEL[0]) & (F.col("gender") == SENTINEL[1]) & (F.col("height") == SENTINEL[2])
     bad = (F.col("value") != "") & ~is_one_object(F.col("value"))
     post_lines = one_row_per(computed_once(posts, ["file_name", "line_no"], {"_bad": bad}))
     parts = [
-        _per_file("people_lines", ingest_people(people), sentinel),
-        _per_file("user_lines", ingest_users(users, tagged=True), ~F.col("accepted")),
-        _per_file("order_lines", ingest_orders(orders, tagged=True), ~F.col("accepted")),
+        _per_file("people_lines", tagged_lines(people, PEOPLE), ~F.col("accepted")),
+        _per_file("user_lines", tagged_lines(users, USERS), ~F.col("accepted")),
+        _per_file("order_lines", tagged_lines(orders, ORDERS), ~F.col("accepted")),
         _per_file("tweet_lines", post_lines, F.col("_bad")),
     ]
     out = parts[0]
