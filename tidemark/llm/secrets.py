@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Set
+from collections.abc import Iterable, Iterator, Mapping, Set
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,8 +42,12 @@ LEAST_SCORE = 0.5
 _PAIR = re.compile(r":=|=>|(?<![=!<>:])(?:=(?![=:])|:(?![=:]|//))")
 #: A quoted value, or a bare one; a bare value holds an equals sign only as padding at its end.
 _VALUE = re.compile(
-    r"""[ \t]*(?:(["'`])((?:(?!\1)[^\\\n]|\\.)*+)\1|([^\s,;&=(){}\[\]"'`]++(?:={1,2}(?![^\s,;&(){}\[\]"'`]))?+))"""
+    r"""[ \t]*(?:\([ \t]*)?(?:(["'`])((?:(?!\1)[^\\\n]|\\.)*+)\1|([^\s,;&=(){}\[\]"'`]++(?:={1,2}(?![^\s,;&(){}\[\]"'`]))?+))"""
 )
+#: An XML element that holds nothing but text.
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*)>([^<>\n]+)</\1>")
+#: A declared name, followed by its type.
+_TYPED_NAME = re.compile(r"\b(?:var|const|let|val)[ \t]+([A-Za-z_]\w*)(?:[ \t]*:[ \t]*|[ \t]+)[\w.]+[ \t]*\Z")
 _NAME = re.compile(r"[A-Za-z_][\w.-]*")
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -83,39 +87,62 @@ def literal_weight(value: str) -> float:
     return min(1.0, bits / 3.5) * (0.4 if kinds < 2 else 1.0)
 
 
+def _declared(text: str, at: int) -> str:
+    """The name that the sign at ``at`` gives a value, also with a type between them, as in ``var key string = ...``."""
+    name = _name_before(text, at)
+    typed = _TYPED_NAME.search(text, max(0, at - len(name) - 100), at) if name else None
+    return typed[1] if typed else name
+
+
+def reached_weights(names: Iterable[str], reads: Mapping[str, Set[str]]) -> dict[str, float]:
+    """The greatest weight among the names that each constant reaches; ``reads`` has the constants that a name is set to.
+
+    The weightiest names hand their weight on first, so every name and link is visited once.
+    """
+    weights: dict[str, float] = {}
+    for weight, name in sorted(((name_weight(name), name) for name in names), reverse=True):
+        waiting = [name]
+        while waiting:
+            name = waiting.pop()
+            if name not in weights:
+                weights[name] = weight
+                waiting += reads.get(name, ())
+    return weights
+
+
 def secret_literals(text: str, begun: Set[int] = frozenset()) -> Iterator[tuple[int, int]]:
     """Code-point spans of literals that reach a sensitive name, directly or through constants.
 
     A literal without spaces that starts at a place in ``begun`` counts whatever its name and looks.
     """
-    literals: dict[str, list[tuple[int, int]]] = {}
-    readers: dict[str, set[str]] = {}  # by constant: the names that are set to it
+    pairs: list[tuple[str, str | None, tuple[int, int]]] = []
+    reads: dict[str, set[str]] = {}
     read = 0  # bare values end here; a colon inside one starts no value of its own
     for sign in _PAIR.finditer(text):
         if sign.start() < read:
             continue
         value = _VALUE.match(text, sign.end())
-        name = _name_before(text, sign.start())
+        name = _declared(text, sign.start())
         if not value or not name:
             continue
-        bare = value[3]
-        if bare:
+        if value[3]:
             read = value.end()
-        if bare and _NAME.fullmatch(bare) and not any(c.isdigit() for c in bare):
-            readers.setdefault(bare, set()).add(name)
+        pairs.append((name, value[3], value.span(3 if value[3] else 2)))
+    pairs += [(element[1], None, element.span(2)) for element in _ELEMENT.finditer(text)]
+    known = {name for name, _, _ in pairs}
+    literals = []
+    for name, bare, span in pairs:
+        # A bare word names another value; with digits in it, only if the text sets one of that name.
+        if bare and _NAME.fullmatch(bare) and (bare in known or not any(c.isdigit() for c in bare)):
+            reads.setdefault(name, set()).add(bare)
         else:
-            literals.setdefault(name, []).append(value.span(3 if bare else 2))
-    for name, spans in literals.items():
-        reached, waiting = {name}, [name]
-        while waiting and name in readers:
-            new = readers.get(waiting.pop(), set()) - reached
-            reached |= new
-            waiting += new
-        weight = max(map(name_weight, reached))
-        for start, end in spans:
-            known = start in begun and not any(c.isspace() for c in text[start:end])
-            if known or weight >= LEAST_SCORE and weight * literal_weight(text[start:end]) >= LEAST_SCORE:
-                yield start, end
+            literals.append((name, *span))
+    weights = reached_weights(known | reads.keys(), reads)
+    for name, start, end in literals:
+        value, weight = text[start:end], weights[name]
+        whole = start in begun and not any(c.isspace() for c in value)
+        if whole or weight >= LEAST_SCORE and weight * literal_weight(value) >= LEAST_SCORE:
+            yield start, end
 
 
 def find_secrets(text: str) -> list[Finding]:
@@ -123,7 +150,7 @@ def find_secrets(text: str) -> list[Finding]:
     found = [Finding("assign", *m.span(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [Finding("access", *m.span(), m.start()) for m in ACCESS.finditer(text)]
     found += [Finding("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text:
         # The plain pattern may stop within a value, at a sign it does not know; the literal has the rest.
         values = sorted((f.value, f.end) for f in found)
         at = covered = 0
