@@ -70,7 +70,8 @@ def test_watermark_drops_late_rows_and_matches_backfill(spark, workdir):
         land.add(batch)
         if i == 1:  # stop after two batches; the restart resumes from the saved state and watermark
             run_until_done(wordcount.start_watermarked_word_count(land.stream(), out, ckpt, interval=None))
-    run_until_done(wordcount.start_watermarked_word_count(land.stream(), out, ckpt, interval=None))
+    last = run_until_done(wordcount.start_watermarked_word_count(land.stream(), out, ckpt, interval=None)).recentProgress[-1]
+    assert any(name.startswith("rocksdb") for name in last["stateOperators"][0]["customMetrics"])
     streamed = sorted((r.window_start, r["count"]) for r in wordcount.read_window_counts(spark, out).collect())
     want = [(t(23, 55), 1), (t(0, 0), 2), (t(0, 5), 1)]
     assert streamed == want
@@ -400,11 +401,10 @@ def test_one_new_word_rewrites_one_bucket(spark, workdir):
     for total in (2, 3, 4):
         before = files()
         land.add([(now, now, "h", "w7")])
-        progress = run_until_done(start()).recentProgress
+        run_until_done(start())
         assert len({path.rsplit("/", 2)[0] for path in files() - before}) == 1
         counts = dict(wordcount.read_running_word_count(spark, out).collect())
         assert counts == {f"w{i}": 1 for i in range(200)} | {"w7": total}
-    assert any(name.startswith("rocksdb") for name in progress[0]["stateOperators"][0]["customMetrics"])
     assert len(files() & first) >= len(first) - 2
 
 

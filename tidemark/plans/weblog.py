@@ -25,6 +25,7 @@ from tidemark.sources.tables import load
 
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
 PEAK_SPAN_MICROS = 60_000_000
+PEAK_BLOCK_SPANS = 60
 VISIT_PAUSE_MICROS = 30 * 60 * 1_000_000
 
 
@@ -287,16 +288,20 @@ def visit_sessions(lines: DataFrame, engines: DataFrame, pause_micros: int = VIS
 def peak_request_rates(lines: DataFrame, span_micros: int = PEAK_SPAN_MICROS) -> DataFrame:
     """The most requests of each client address within any ``span_micros``, and when such a span first starts.
 
-    Requests are counted per client and request time before any are put in order.  Log times are whole
-    seconds, so a crawler's rows are bounded by the time the log covers, not by its requests.
+    Requests are counted per client and request time before any are put in order.  Order is then kept within
+    blocks of time only, each with the first moments of the next one, so a crawler's rows go to many tasks.
     """
     log = attributed_log(lines, None, fields=("ip", "request_time"))
     timed = log.where(F.col("ip").isNotNull() & F.col("request_time").isNotNull())
     moments = timed.groupBy("ip", F.unix_micros("request_time").alias("start")).agg(F.count(F.lit(1)).alias("requests"))
-    ahead = Window.partitionBy("ip").orderBy("start").rangeBetween(0, span_micros - 1)
-    fullest = F.max(F.struct("in_span", -F.col("start")))  # of equal spans the earliest
-    clients = moments.withColumn("in_span", F.sum("requests").over(ahead)).groupBy("ip").agg(F.sum("requests").alias("requests"), fullest.alias("peak"))
-    return clients.select("ip", "requests", F.col("peak.in_span").alias("peak_requests"), F.timestamp_micros(-F.col("peak.col2")).alias("peak_start"))
+    block = lambda micros: F.floor(micros / F.lit(PEAK_BLOCK_SPANS * span_micros))
+    own = block(F.col("start"))
+    placed = moments.select("*", F.explode(F.array_distinct(F.array(own, block(F.col("start") - span_micros)))).alias("block"))
+    ahead = Window.partitionBy("ip", "block").orderBy("start").rangeBetween(0, span_micros - 1)
+    spans = placed.withColumn("in_span", F.sum("requests").over(ahead)).where(F.col("block") == own)
+    fullest = F.max(F.struct("in_span", (-F.col("start")).alias("order")))  # of equal spans the earliest
+    clients = spans.groupBy("ip").agg(F.sum("requests").alias("requests"), fullest.alias("peak"))
+    return clients.select("ip", "requests", F.col("peak.in_span").alias("peak_requests"), F.timestamp_micros(-F.col("peak.order")).alias("peak_start"))
 
 
 # Jobs over a data folder holding ``access_lines`` and ``search_engines``.
