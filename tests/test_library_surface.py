@@ -88,7 +88,7 @@ def test_generators_do_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     parsed = commerce.ingest_orders(one.select(F.lit("g").alias("file_name"), F.col("order_id").alias("line_no"), "value"))
     assert parsed.rejects.count() == 0
-    assert parsed.rows.agg(F.min("price"), F.max("price")).first() == (3, 1999)
+    assert parsed.rows.agg(F.min("price"), F.max("price")).first() == (5, 95)
     people = generators.generate_people(spark, 300, seed=1)
     heights = people.agg(F.min("height"), F.max("height")).first()
     assert 50 <= heights[0] and heights[1] <= 269

@@ -8,11 +8,13 @@ whitespace-separated text line (``value``) for the ingest jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Products and their prices, in product order P001..P010.
-PRODUCT_PRICES = (1298, 1209, 1001, 23, 12, 3, 123, 500, 1999, 1899)
+#: Prices of the products P001, P002 and so on.
+PRODUCT_PRICES = tuple(range(5, 100, 10))
 ROLES = 5
 REGIONS = 5
 
@@ -55,17 +57,17 @@ def generate_users(spark: SparkSession, n: int, seed: int = 0, partitions: int |
 
 
 def generate_orders(
-    spark: SparkSession, n: int, n_users: int, seed: int = 0, partitions: int | None = None
+    spark: SparkSession, n: int, n_users: int, seed: int = 0, partitions: int | None = None, prices: Sequence[int] = PRODUCT_PRICES
 ) -> DataFrame:
-    """Order ids from 1, dated 2000-2016, ten products at fixed prices, buyers among ``n_users`` uids."""
+    """Order ids from 1, dated 2000-2016, one product for each of ``prices``, buyers among ``n_users`` uids."""
     base = spark.range(1, n + 1, numPartitions=partitions)
-    product = F.lit(1) + _pick(seed, "product", len(PRODUCT_PRICES))
-    prices = F.array(*[F.lit(p) for p in PRODUCT_PRICES])
+    product = F.lit(1) + _pick(seed, "product", len(prices))
+    price = F.element_at(F.array(*[F.lit(p) for p in prices]), product.cast("int"))
     orders = base.select(
         F.col("id").alias("order_id"),
         _unpadded_date(seed, 2000, 17).alias("deal_date"),
         F.format_string("P%03d", product).alias("product_id"),
-        F.element_at(prices, product.cast("int")).cast("decimal(12,2)").alias("price"),
+        price.cast("decimal(12,2)").alias("price"),
         (F.lit(1) + _pick(seed, "uid", n_users)).alias("uid"),
     )
     return orders.withColumn(
