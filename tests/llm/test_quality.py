@@ -31,7 +31,7 @@ def test_counts(spark):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts())], "doc_id long, text string, grams int")
     labels = spark.createDataFrame([(1, 1), (None, 1)], "doc_id long, quality int")
     measures = quality.measured(docs, ["doc_id"])
-    rows = quality.judged(measures, quality.gram_ratios(measures, quality.trusted_ids(labels))).collect()
+    rows = quality.judged(measures, quality.gram_ratios(docs, quality.trusted_ids(labels))).collect()
     assert len(rows) == docs.count()
     for r in rows:
         assert (*r[1:6], r.base_failed) == brute(texts()[r.doc_id]), texts()[r.doc_id]
@@ -51,6 +51,20 @@ def test_symbol_noise_goes_and_clean_text_stays(spark):
     assert quality.good_documents(docs.limit(0), labels).count() == 0
 
 
+def test_spam_in_ordinary_punctuation_goes_and_unknown_words_stay(spark):
+    """All texts are made up; the spam has sentences like any other text, only its words differ."""
+    rng = random.Random(2)
+    plain = "river garden letter morning walked quietly library bridge music window history answer evening small green".split()
+    sold = "cheap pills casino bonus replica watches discount winner viagra loan credit jackpot".split()
+    foreign = ["".join(rng.choices("дзйклмнопрст", k=6)) for _ in range(400)]
+    story = lambda words: " ".join(" ".join(rng.choices(words, k=9)).capitalize() + "." for _ in range(12))
+    texts = [story(plain) for _ in range(150)] + [story(sold) for _ in range(40)] + [story(foreign)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.good_documents(docs, labels).collect()}
+    assert kept == {*range(150), 190}
+
+
 def test_plan_has_no_python(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     plan = quality.measured(docs, ["doc_id"])._jdf.queryExecution().executedPlan().toString()

@@ -1,11 +1,13 @@
 """Quality rules: heuristic counts, and a likelihood ratio against documents known to be good.
 
-Every word is reduced to its shape: letters and digits become one mark, punctuation stays, a
-repeat of the word before is marked as such.  Single shapes and pairs are hashed into buckets.
-Bucket frequencies in trusted documents and in the whole corpus form two multinomials, and a
-document's score is the mean log ratio of the two over its n-grams: near zero or above for text
-like the trusted documents, far below for symbol noise, lists and repetitions.  Shapes carry over
-to words and languages the trusted documents never used.
+Each text gives two series of n-grams.  The first holds its lower-cased words, the second their
+shapes: letters and digits become one mark, punctuation stays, a repeat of the word before is
+marked as such.  Single items and pairs of both are hashed into buckets.  Bucket frequencies in
+trusted documents and in the whole corpus form two multinomials, and a document's score is the
+mean log ratio of the two over its n-grams: near zero or above for text like the trusted
+documents, far below for symbol noise, lists, repetitions and the vocabulary of spam.  A bucket
+too rare to be expected in the trusted documents counts for nothing either way, so text in words
+they never used is judged by its shapes.
 
 Everything runs as Spark SQL expressions.
 """
@@ -19,9 +21,11 @@ from tidemark.llm.written import written
 from tidemark.operators.once import computed_once
 from tidemark.sources.tables import load
 
-BUCKETS = 4096
+#: Buckets of the n-grams of shapes, and of those of words; together they fit a short.
+SHAPE_BUCKETS = 4096
+WORD_BUCKETS = 16384
 #: A document is rejected below this mean log ratio, in nats for each n-gram.
-LEAST_RATIO = -1.0
+LEAST_RATIO = -0.25
 #: Labelled good documents (those with the lowest ids) that make up the trusted multinomial.
 TRUSTED_DOCUMENTS = 50_000
 LEAST_WORDS = 10
@@ -70,13 +74,11 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, repeated).otherwise(0)
 
 
-def _grams(words: Column) -> Column:
-    """Buckets of all word shapes and of all pairs of neighbouring shapes."""
-    shape = lambda word: F.regexp_replace(word, r"[\p{L}\p{N}]+", "w")
-    shapes = F.transform(words, lambda word, at: F.when(word == F.get(words, at - 1), "=").otherwise(shape(word)))
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("short")
+def _hashed(items: Column, buckets: int, first: int) -> Column:
+    """Buckets from ``first`` on of all ``items`` and of all pairs of neighbours."""
+    bucket = lambda *parts: (F.pmod(F.xxhash64(*parts), F.lit(buckets)) + first).cast("short")
     return _let(
-        shapes,
+        items,
         lambda found: F.concat(
             F.transform(found, lambda one: bucket(one)),
             F.transform(F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda two, at: bucket(F.get(found, at), two)),
@@ -84,10 +86,23 @@ def _grams(words: Column) -> Column:
     )
 
 
+def _grams(text: Column, words: Column) -> Column:
+    """Buckets of the n-grams of shapes and of lower-cased words without their punctuation."""
+    shapes = F.transform(
+        _words(F.regexp_replace(text, r"[\p{L}\p{N}]+", "w")),
+        lambda shape, at: F.when(F.get(words, at) == F.get(words, at - 1), "=").otherwise(shape),
+    )
+    bare = _words(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+", ""))
+    return F.concat(_hashed(shapes, SHAPE_BUCKETS, 0), _hashed(bare, WORD_BUCKETS, SHAPE_BUCKETS))
+
+
+def _read(docs: DataFrame, keep: list[str]) -> DataFrame:
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return computed_once(docs, keep, {"_text": text, "_words": _words(text)})
+
+
 def measured(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of ``docs``, the heuristic counts, and ``grams``.  A null text has no words."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    read = computed_once(docs, keep, {"_text": text, "_words": _words(text)})
     words = F.col("_words")
     counts = {
         "n_words": F.size(words),
@@ -96,7 +111,8 @@ def measured(docs: DataFrame, keep: list[str]) -> DataFrame:
         "n_dup_lines": _duplicate_lines(F.col("_text")),
         "n_repeat_words": _repeated_words(words),
     }
-    return computed_once(read, keep, {**{k: v.cast("long") for k, v in counts.items()}, "grams": _grams(words)})
+    counts = {name: count.cast("long") for name, count in counts.items()}
+    return computed_once(_read(docs, keep), keep, {**counts, "grams": _grams(F.col("_text"), words)})
 
 
 def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
@@ -105,24 +121,25 @@ def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
     return good.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().orderBy("doc_id").limit(most)
 
 
-def gram_ratios(grams: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with ``ratios``: by bucket, the log of its share in trusted documents over that in all.
+def gram_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """One row with ``ratios``: by bucket, the log of its count in trusted documents over the count expected.
 
-    ``grams`` has ``doc_id`` and ``grams`` for every document of the corpus.  ``trusted`` is
-    broadcast, so bound it as :func:`trusted_ids` does.  With no trusted document all ratios are 0.
+    ``docs`` is the whole corpus (``doc_id``, ``text``).  Expected is what the trusted documents
+    would hold if they were like the corpus; one is added to both counts, so buckets without
+    evidence come out near 0, and with no trusted document all do.  ``trusted`` is broadcast, so
+    bound it as :func:`trusted_ids` does.
     """
     known = F.broadcast(trusted.withColumn("trusted", F.lit(1)))
+    grams = _read(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(known, "doc_id", "left"), ["trusted"])
     counts = (
-        grams.select(F.col("doc_id").cast("long").alias("doc_id"), "grams").join(known, "doc_id", "left")
-        .select("trusted", F.explode("grams").alias("bucket"))
+        grams.select("trusted", F.explode(_grams(F.col("_text"), F.col("_words"))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("good"))
     )
-    every = grams.sparkSession.range(BUCKETS).select(F.col("id").cast("short").alias("bucket"))
+    every = docs.sparkSession.range(SHAPE_BUCKETS + WORD_BUCKETS).select(F.col("id").cast("short").alias("bucket"))
     rows = every.join(counts, "bucket", "left").na.fill(0).select(F.struct("bucket", "good", "all").alias("row"))
     listed = rows.agg(F.sort_array(F.collect_list("row")).alias("rows"), F.sum("row.good").alias("good"), F.sum("row.all").alias("all"))
-    share = lambda n, total: F.log((n + 0.5) / (total + 0.5 * BUCKETS))
-    ratio = F.transform("rows", lambda r: share(r["good"], F.col("good")) - share(r["all"], F.col("all")))
-    return listed.select(F.when(F.col("good") > 0, ratio).otherwise(F.array_repeat(F.lit(0.0), BUCKETS)).alias("ratios"))
+    expected = lambda row: row["all"] * F.col("good") / F.greatest(F.col("all"), F.lit(1))
+    return listed.select(F.transform("rows", lambda row: F.log((row["good"] + 1) / (expected(row) + 1))).alias("ratios"))
 
 
 def judged(measures: DataFrame, ratios: DataFrame) -> DataFrame:
@@ -138,15 +155,18 @@ def judged(measures: DataFrame, ratios: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the heuristics and score like trusted text, with all their columns."""
-    grams = written(measured(docs, ["doc_id"]).select("doc_id", "grams"), "grams")
-    ratios = written(gram_ratios(grams, trusted_ids(labels)), "gram-ratios")
+    """The rows of ``docs`` that pass the heuristics and score like trusted text, with all their columns.
+
+    Null and empty texts go, as they have too few words; repeated rows are judged alike, and an
+    empty table stays empty.
+    """
+    ratios = written(gram_ratios(docs, trusted_ids(labels)), "gram-ratios")
     rows = docs.select(F.struct("*").alias("_row"), "text")
     return judged(measured(rows, ["_row"]), ratios).where("kept").select("_row.*")
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heuristic counts and verdict for every document; labelled documents are the trusted ones."""
-    measures = written(measured(load(spark, data_dir, "documents"), ["doc_id"]), "quality-measures")
-    ratios = written(gram_ratios(measures, trusted_ids(load(spark, data_dir, "labels"))), "gram-ratios")
-    return judged(measures, ratios).select("doc_id", *_COUNTS, "base_failed", "kept", "score")
+    docs = load(spark, data_dir, "documents")
+    ratios = written(gram_ratios(docs, trusted_ids(load(spark, data_dir, "labels"))), "gram-ratios")
+    return judged(measured(docs, ["doc_id"]), ratios).select("doc_id", *_COUNTS, "base_failed", "kept", "score")
