@@ -1,13 +1,13 @@
 """Quality rules: heuristic counts, and a likelihood ratio against documents known to be good.
 
-Each text gives two series of n-grams.  The first holds its lower-cased words, the second their
-shapes: letters and digits become one mark, punctuation stays, a repeat of the word before is
-marked as such.  Single items and pairs of both are hashed into buckets.  Bucket frequencies in
+Each text gives two series: its lower-cased words, where a repeat of the word before is marked as
+such, and the gaps of punctuation and blanks between them.  Single items and pairs of neighbours
+of both are hashed into buckets.  Bucket frequencies in
 trusted documents and in the whole corpus form two multinomials, and a document's score is the
 mean log ratio of the two over its n-grams: near zero or above for text like the trusted
 documents, far below for symbol noise, lists, repetitions and the vocabulary of spam.  A bucket
 too rare to be expected in the trusted documents counts for nothing either way, so text in words
-they never used is judged by its shapes.
+they never used is judged by its gaps.
 
 Everything runs as Spark SQL expressions.
 """
@@ -21,8 +21,8 @@ from tidemark.llm.written import written
 from tidemark.operators.once import computed_once
 from tidemark.sources.tables import load
 
-#: Buckets of the n-grams of shapes, and of those of words; together they fit a short.
-SHAPE_BUCKETS = 4096
+#: Buckets of the n-grams of gaps, and of those of words; together they fit a short.
+GAP_BUCKETS = 4096
 WORD_BUCKETS = 16384
 #: A document is rejected below this mean log ratio, in nats for each n-gram.
 LEAST_RATIO = -0.25
@@ -33,6 +33,7 @@ MOST_REPEATED_PERCENT = 20
 WINDOW = 5
 
 _GAP = r"[\x20\x09-\x0D]+"
+_WORD_CHARACTER = r"\p{L}\p{M}\p{N}"
 _BLANKS = " \t\n\x0b\f\r"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -54,8 +55,13 @@ def _duplicate_lines(text: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Words inside a window of ``WINDOW`` words that occurs twice or more; each word counts once."""
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
-    windows = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, WINDOW)))
+
+    def hashed_windows(hashes: Column) -> Column:
+        # One slice for all windows: a slice of its own for each would copy the whole array each time.
+        others = lambda at: [F.get(hashes, at + n) for n in range(WINDOW - 1)]
+        return F.transform(F.slice(hashes, WINDOW, F.size(hashes)), lambda last, at: F.xxhash64(*others(at), last))
+
+    windows = _let(F.transform(words, lambda word: F.xxhash64(word)), hashed_windows)
 
     def covered(found: Column) -> Column:
         # Equal windows stand side by side once sorted.  Their places, in order, cover up to
@@ -86,23 +92,17 @@ def _hashed(items: Column, buckets: int, first: int) -> Column:
     )
 
 
-def _grams(text: Column, words: Column) -> Column:
-    """Buckets of the n-grams of shapes and of lower-cased words without their punctuation."""
-    shapes = F.transform(
-        _words(F.regexp_replace(text, r"[\p{L}\p{N}]+", "w")),
-        lambda shape, at: F.when(F.get(words, at) == F.get(words, at - 1), "=").otherwise(shape),
-    )
-    bare = _words(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+", ""))
-    return F.concat(_hashed(shapes, SHAPE_BUCKETS, 0), _hashed(bare, WORD_BUCKETS, SHAPE_BUCKETS))
-
-
-def _read(docs: DataFrame, keep: list[str]) -> DataFrame:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return computed_once(docs, keep, {"_text": text, "_words": _words(text)})
+def _grams(text: Column) -> Column:
+    """Buckets of the n-grams of gaps and of lower-cased words.  An empty word stands for an edge next to a gap."""
+    marked = lambda words: F.transform(words, lambda word, at: F.when(word == F.get(words, at - 1), "=").otherwise(word))
+    words = _let(F.split(F.lower(text), f"[^{_WORD_CHARACTER}]+"), marked)
+    return F.concat(_hashed(F.split(text, f"[{_WORD_CHARACTER}]+"), GAP_BUCKETS, 0), _hashed(words, WORD_BUCKETS, GAP_BUCKETS))
 
 
 def measured(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of ``docs``, the heuristic counts, and ``grams``.  A null text has no words."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    read = computed_once(docs, keep, {"_text": text, "_words": _words(text)})
     words = F.col("_words")
     counts = {
         "n_words": F.size(words),
@@ -112,7 +112,7 @@ def measured(docs: DataFrame, keep: list[str]) -> DataFrame:
         "n_repeat_words": _repeated_words(words),
     }
     counts = {name: count.cast("long") for name, count in counts.items()}
-    return computed_once(_read(docs, keep), keep, {**counts, "grams": _grams(F.col("_text"), words)})
+    return computed_once(read, keep, {**counts, "grams": _grams(F.col("_text"))})
 
 
 def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
@@ -130,12 +130,12 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     bound it as :func:`trusted_ids` does.
     """
     known = F.broadcast(trusted.withColumn("trusted", F.lit(1)))
-    grams = _read(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(known, "doc_id", "left"), ["trusted"])
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     counts = (
-        grams.select("trusted", F.explode(_grams(F.col("_text"), F.col("_words"))).alias("bucket"))
+        texts.join(known, "doc_id", "left").select("trusted", F.explode(_grams(F.col("text"))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("good"))
     )
-    every = docs.sparkSession.range(SHAPE_BUCKETS + WORD_BUCKETS).select(F.col("id").cast("short").alias("bucket"))
+    every = docs.sparkSession.range(GAP_BUCKETS + WORD_BUCKETS).select(F.col("id").cast("short").alias("bucket"))
     rows = every.join(counts, "bucket", "left").na.fill(0).select(F.struct("bucket", "good", "all").alias("row"))
     listed = rows.agg(F.sort_array(F.collect_list("row")).alias("rows"), F.sum("row.good").alias("good"), F.sum("row.all").alias("all"))
     expected = lambda row: row["all"] * F.col("good") / F.greatest(F.col("all"), F.lit(1))
