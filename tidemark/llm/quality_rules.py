@@ -1,8 +1,8 @@
 """Quality rules: heuristic counts, and a likelihood ratio against documents known to be good.
 
 Each text gives two series: its lower-cased words, where a repeat of the word before is marked as
-such, and the gaps of punctuation and blanks between them.  Single items and pairs of neighbours
-of both are hashed into buckets.  Bucket frequencies in
+such, and the gaps of punctuation and blanks between them.  Words, pairs of neighbouring words and
+gaps are hashed into buckets.  Bucket frequencies in
 trusted documents and in the whole corpus form two multinomials, and a document's score is the
 mean log ratio of the two over its n-grams: near zero or above for text like the trusted
 documents, far below for symbol noise, lists, repetitions and the vocabulary of spam.  A bucket
@@ -21,9 +21,7 @@ from tidemark.llm.written import written
 from tidemark.operators.once import computed_once
 from tidemark.sources.tables import load
 
-#: Buckets of the n-grams of gaps, and of those of words; together they fit a short.
-GAP_BUCKETS = 4096
-WORD_BUCKETS = 16384
+BUCKETS = 20480
 #: A document is rejected below this mean log ratio, in nats for each n-gram.
 LEAST_RATIO = -0.25
 #: Labelled good documents (those with the lowest ids) that make up the trusted multinomial.
@@ -80,25 +78,21 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, repeated).otherwise(0)
 
 
-def _hashed(items: Column, buckets: int, first: int) -> Column:
-    """Buckets from ``first`` on of all ``items`` and of all pairs of neighbours."""
-    bucket = lambda *parts: (F.pmod(F.xxhash64(*parts), F.lit(buckets)) + first).cast("short")
+def _grams(text: Column) -> Column:
+    """Buckets of lower-cased words, gaps and pairs of words.  An empty word stands for an edge next to a gap."""
+    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    marked = lambda words: F.transform(words, lambda word, at: F.when(word == F.get(words, at - 1), "=").otherwise(word))
+    words = _let(F.split(F.lower(text), f"[^{_WORD_CHARACTER}]+"), marked)
+    gaps = F.split(text, f"[{_WORD_CHARACTER}]+")
     return _let(
-        items,
+        words,
         lambda found: F.concat(
-            F.transform(found, lambda one: bucket(one)),
+            F.transform(F.concat(found, gaps), lambda one: bucket(one)),
             F.transform(F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda two, at: bucket(F.get(found, at), two)),
         ),
     )
 
 
-def _grams(text: Column) -> Column:
-    """Buckets of the n-grams of gaps and of lower-cased words.  An empty word stands for an edge next to a gap."""
-    marked = lambda words: F.transform(words, lambda word, at: F.when(word == F.get(words, at - 1), "=").otherwise(word))
-    words = _let(F.split(F.lower(text), f"[^{_WORD_CHARACTER}]+"), marked)
-    return F.concat(_hashed(F.split(text, f"[{_WORD_CHARACTER}]+"), GAP_BUCKETS, 0), _hashed(words, WORD_BUCKETS, GAP_BUCKETS))
-
-
 def measured(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of ``docs``, the heuristic counts, and ``grams``.  A null text has no words."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -135,7 +129,7 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         texts.join(known, "doc_id", "left").select("trusted", F.explode(_grams(F.col("text"))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("good"))
     )
-    every = docs.sparkSession.range(GAP_BUCKETS + WORD_BUCKETS).select(F.col("id").cast("short").alias("bucket"))
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     rows = every.join(counts, "bucket", "left").na.fill(0).select(F.struct("bucket", "good", "all").alias("row"))
     listed = rows.agg(F.sort_array(F.collect_list("row")).alias("rows"), F.sum("row.good").alias("good"), F.sum("row.all").alias("all"))
     expected = lambda row: row["all"] * F.col("good") / F.greatest(F.col("all"), F.lit(1))
@@ -144,7 +138,7 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def judged(measures: DataFrame, ratios: DataFrame) -> DataFrame:
     """``measures`` with ``base_failed``, ``score`` and ``kept`` in place of ``grams``."""
-    total = F.aggregate("grams", F.lit(0.0), lambda sofar, bucket: sofar + F.get(F.col("_ratios"), bucket.cast("int")))
+    total = F.aggregate("grams", F.lit(0.0), lambda sofar, bucket: sofar + F.get(F.col("_ratios"), bucket))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     scored = measures.withColumn("_ratios", ratios.scalar()).withColumn("score", F.try_divide(total, F.size("grams")))
     return (
