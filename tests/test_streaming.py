@@ -447,3 +447,17 @@ def test_audit_records_go_to_one_topic_per_action(spark, request, folder):
         want[f"action-{action}" if fits else "unrouted-actions", key, value] += 1
     got = Counter(map(tuple, replay.run_audit_topic_split(spark, data).collect()))
     assert got == want and len({topic for topic, _, _ in got}) > 2
+
+
+def test_long_topics_replay_in_few_batches_of_bounded_fetches(spark, workdir):
+    records = spark.range(40_000).select(F.lit("chat-en").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    batches, fetch = [], "spark.sql.parquet.columnarReaderBatchSize"
+
+    def start(stream):
+        count = lambda batch, _: batches.append((batch.count(), batch.sparkSession.conf.get(fetch)))
+        return stream.writeStream.foreachBatch(count).option("checkpointLocation", f"{workdir}/c").trigger(availableNow=True).start()
+
+    before = spark.conf.get(fetch)
+    replay._replay_topics(records, workdir, start)
+    assert sum(size for size, _ in batches) == 40_000 and 2 <= len(batches) <= 4
+    assert {int(most) for _, most in batches} == {100} and spark.conf.get(fetch) == before
