@@ -461,3 +461,14 @@ def test_long_topics_replay_in_few_batches_of_bounded_fetches(spark, workdir):
     replay._replay_topics(records, workdir, start)
     assert sum(size for size, _ in batches) == 40_000 and 2 <= len(batches) <= 4
     assert {int(most) for _, most in batches} == {100} and spark.conf.get(fetch) == before
+
+
+def test_a_traffic_report_is_stored_in_one_file_per_landing_file(spark, workdir):
+    land = Landing(spark, workdir, "file_name string, line_no bigint, arrived_at timestamp, value string")
+    request = '10.0.0.{} - - [02/Mar/2026:07:23:41 +0000] "GET /p{} HTTP/1.1" 200 1 "-" "-"'  # made up for this test
+    land.add([(f"{n % 3}.log", n, dt.datetime(2026, 3, 2), request.format(n, n)) for n in range(90)])
+    engines = spark.createDataFrame([("cn.bing.com", "q")], "host string, param string")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_until_done(reports.start_traffic_report_stream(land.stream(), engines, f"{workdir}/out", f"{workdir}/ckpt", interval=None))
+    stored = glob.glob(f"{workdir}/out/batch=*/batch_id=0/*.parquet")
+    assert len(stored) == len({os.path.dirname(path) for path in stored}) == 3
