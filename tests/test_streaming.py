@@ -472,3 +472,19 @@ def test_a_traffic_report_is_stored_in_one_file_per_landing_file(spark, workdir)
         run_until_done(reports.start_traffic_report_stream(land.stream(), engines, f"{workdir}/out", f"{workdir}/ckpt", interval=None))
     stored = glob.glob(f"{workdir}/out/batch=*/batch_id=0/*.parquet")
     assert len(stored) == len({os.path.dirname(path) for path in stored}) == 3
+
+
+def most_tasks(spark, query):
+    """The most tasks that a stage of the finished stream had."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_word_counts_of_a_small_batch_take_few_tasks(spark, workdir):
+    land = Landing(spark, workdir, ENVELOPE)
+    land.add([_envelope("chat-en", 0, n, "a b") for n in range(300)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        query = run_until_done(reports.start_topic_word_count(land.stream(), f"{workdir}/out", f"{workdir}/ckpt", interval=None))
+    assert 1 <= most_tasks(spark, query) <= 16
+    assert sorted(map(tuple, reports.read_topic_word_count(spark, f"{workdir}/out").collect())) == [(0, "a", 300), (0, "b", 300)]
