@@ -488,3 +488,12 @@ def test_word_counts_of_a_small_batch_take_few_tasks(spark, workdir):
         query = run_until_done(reports.start_topic_word_count(land.stream(), f"{workdir}/out", f"{workdir}/ckpt", interval=None))
     assert 1 <= most_tasks(spark, query) <= 16
     assert sorted(map(tuple, reports.read_topic_word_count(spark, f"{workdir}/out").collect())) == [(0, "a", 300), (0, "b", 300)]
+
+
+def test_a_small_relayed_batch_is_stored_in_few_files(spark, workdir):
+    land, log = Landing(spark, workdir, ENVELOPE), TopicLog(f"{workdir}/topics")
+    land.add([_envelope("chat-en", 0, n, f"{n}") for n in range(300)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        run_until_done(relay.start_topic_relay(land.stream(), "chat-en", "copy", f"{workdir}/ckpt", f"{workdir}/state", log=log, interval=None))
+    assert 1 <= len(glob.glob(f"{workdir}/topics/topic=copy/*.parquet")) <= 16
+    assert sorted(int(r.value) for r in log.read(spark, ["copy"]).collect()) == [*range(300)]

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.dedup import RECORD_KEY
 from tidemark.plans.agent import event_lines
 from tidemark.plans.textstats import error_lines
-from tidemark.sources.files import cached
 from tidemark.sources.topics import TopicLog, kafka_write
 from tidemark.streaming import state
 from tidemark.streaming.sources import socket_stream, trigger_args
@@ -66,6 +65,8 @@ def start_topic_relay(
     is copied once.  The destination must differ from the source and a
     checkpoint is required; after a failure the relay resumes from it, so
     records may repeat but none is lost.
+    A batch is read twice, for its records and for its offsets: cached rows would
+    stay in as many partitions as shuffles have, each written as a file of its own.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -87,16 +88,16 @@ def start_topic_relay(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         saved = state.processed_before(spark, ledger, batch_id)
-        with cached(state.unseen_records(batch, saved)) as fresh:
-            if route is not None:
-                out, target = fresh.select("key", "value", F.col("_target").alias("topic")), None
-            else:
-                out, target = fresh.select("key", "value"), destination
-            if servers:
-                kafka_write(out, servers, target)
-            else:
-                log.write(out, target)
-            state.save_processed(saved, fresh, ledger, batch_id)
+        fresh = state.unseen_records(batch, saved)
+        if route is not None:
+            out, target = fresh.select("key", "value", F.col("_target").alias("topic")), None
+        else:
+            out, target = fresh.select("key", "value"), destination
+        if servers:
+            kafka_write(out, servers, target)
+        else:
+            log.write(out, target)
+        state.save_processed(saved, batch, ledger, batch_id)
 
     return (
         rows.select(*wanted).writeStream.foreachBatch(per_batch)
