@@ -497,3 +497,12 @@ def test_a_small_relayed_batch_is_stored_in_few_files(spark, workdir):
         run_until_done(relay.start_topic_relay(land.stream(), "chat-en", "copy", f"{workdir}/ckpt", f"{workdir}/state", log=log, interval=None))
     assert 1 <= len(glob.glob(f"{workdir}/topics/topic=copy/*.parquet")) <= 16
     assert sorted(int(r.value) for r in log.read(spark, ["copy"]).collect()) == [*range(300)]
+
+
+def test_routed_records_are_stored_in_one_file_per_topic(spark, workdir):
+    rows = spark.range(0, 900, 1, 9).selectExpr("cast(null as binary) as key", "binary(string(id)) as value", "concat('t', id % 3) as topic")
+    log = TopicLog(f"{workdir}/topics")
+    log.write(rows)
+    stored = glob.glob(f"{workdir}/topics/topic=*/*.parquet")
+    assert len(stored) == len({os.path.dirname(path) for path in stored}) == 3
+    assert sorted((r.topic, int(r.value)) for r in log.read(spark).collect()) == sorted((f"t{n % 3}", n) for n in range(900))

@@ -125,8 +125,15 @@ class TopicLog:
         return df.select("key", "value", F.current_timestamp().alias("timestamp"), target.alias("topic"))
 
     def write(self, df: DataFrame, topic: str | None = None) -> None:
-        """Append key/value rows to ``topic``, or to each row's own ``topic``."""
-        self._rows(df, topic).write.mode("append").partitionBy("topic").parquet(self.root)
+        """Append key/value rows to ``topic``, or to each row's own ``topic``.
+
+        Routed rows are gathered by topic first, else every task writes a file for every topic;
+        a topic too large for one task is split.
+        """
+        rows = self._rows(df, topic)
+        if topic is None:
+            rows = rows.hint("rebalance", "topic")
+        rows.write.mode("append").partitionBy("topic").parquet(self.root)
 
     def stream_writer(self, sdf: DataFrame, checkpoint: str, topic: str | None = None) -> DataStreamWriter:
         if not checkpoint:
