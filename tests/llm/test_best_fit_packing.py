@@ -71,6 +71,18 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark):
         assert end <= 1024
 
 
+def test_a_word_is_tokenized_once_for_all_its_endings():
+    definition = packing.tokenizer_definition()
+    plain, words = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
+    words.ids("a river, b")
+    assert {"river", "river,"} <= words.known.keys()
+    draw = random.Random(5)
+    bits = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "river", "Straße", "ǅ", "ª", "ŋ", "中", "\u0301", "'s", "1", "_", ".", ",", "?)", "$$$$", "<|endoftext|>"]
+    for _ in range(5000):
+        text = "".join(draw.choices(bits, k=draw.randrange(12)))
+        assert words.ids(text) == np.array(plain.encode(text, add_special_tokens=False).ids, np.uint32).tobytes(), repr(text)
+
+
 def test_little_space_is_left_over(spark):
     rng = random.Random(8)
     lengths = [min(1024, int(rng.lognormvariate(5.8, 1)) + 1) for _ in range(30_000)]

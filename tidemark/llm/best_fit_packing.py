@@ -37,6 +37,9 @@ _KNOWN_WORDS = 750_000
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 _PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= )")
+#: Letters that words are most often made of; words with others are tokenized whole.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x41, 0x250))))
+_LETTERS_AND_ENDING = re.compile(f"([{_LETTERS}]+)([]!#$%&)*+,./:;=?@}}-]{{0,3}})")
 
 
 def best_fit(lengths: Iterable[int], capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_SEQUENCES) -> Iterator[tuple[int, int]]:
@@ -70,24 +73,59 @@ class WordTokenizer:
     """Token ids of whole texts, each distinct word tokenized once.
 
     The tokenizer splits texts before a space that follows anything but white space, whatever comes next, so the ids of a
-    text are those of its words laid end to end.
+    text are those of its words laid end to end.  It also splits between letters and the punctuation after them, so a
+    word is tokenized once for all its endings, and never inside letters, so that they can go straight to its model.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        spelled = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        #: How the model's vocabulary writes letters, and the space before a word.
+        self.spelling = str.maketrans({letter: spelled(letter)[0][0] for letter in _LETTERS})
+        self.space = spelled(" a")[0][0][:-1]
+        #: Ids of words with the space before them, which the keys leave out.  No key ends in white space.
         self.known: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids as unsigned 32-bit numbers, without special tokens."""
-        words, known = _BEFORE_WORD.split(text) if text else [], self.known
-        new = [word for word in dict.fromkeys(words) if word not in known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", encoded.ids).tobytes()
-        ids = b"".join([known[word] for word in words])
+        known = self.known
+        first, *words = text.split(" ")
+        new = set(words[:-1]).difference(known)
+        if any(not word or word[-1].isspace() for word in (first, *new)):  # a space follows white space
+            first, *words = _BEFORE_WORD.split(text)
+            words = [word[1:] for word in words]
+            new = set(words[:-1]).difference(known)
+        if new:
+            self._learn(new)
+        edges = self._encoded([first, *(" " + word for word in words[-1:])])
+        ids = b"".join([edges[0], *[known[word] for word in words[:-1]], *edges[1:]])
         if len(known) > _KNOWN_WORDS:
             known.clear()
         return ids
 
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [array("I", encoded.ids).tobytes() for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Add the ids of ``words`` to those known."""
+        known, endings, model, others = self.known, self.endings, self.tokenizer.model, []
+        for word in words:
+            parts = _LETTERS_AND_ENDING.fullmatch(word)
+            if not parts:
+                others.append(word)
+                continue
+            stem, ending = parts.groups()
+            ids = known.get(stem)
+            if ids is None:
+                tokens = model.tokenize(self.space + (stem if stem.isascii() else stem.translate(self.spelling)))
+                ids = known[stem] = array("I", [token.id for token in tokens]).tobytes()
+            if ending:
+                if ending not in endings:
+                    endings[ending] = self._encoded([ending])[0]
+                known[word] = ids + endings[ending]
+        known.update(zip(others, self._encoded([" " + word for word in others])))
+
 
 @lru_cache(1)
 def _worker_tokenizer(definition: str) -> WordTokenizer:
