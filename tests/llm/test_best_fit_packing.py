@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -83,6 +84,25 @@ def test_a_word_is_tokenized_once_for_all_its_endings():
         assert words.ids(text) == np.array(plain.encode(text, add_special_tokens=False).ids, np.uint32).tobytes(), repr(text)
 
 
+def test_words_after_line_breaks_share_their_letters_and_repeated_words_stay_known(monkeypatch):
+    words = packing.WordTokenizer(packing.tokenizer_definition())
+    words.ids("a b.\nRiver, c")
+    assert {"b", "b.", "\nRiver", "\nRiver,"} <= words.known.keys()
+    monkeypatch.setattr(packing, "_KNOWN_WORDS", 3)
+    words.ids("one two two three four")
+    assert words.known.keys() == {"two"}
+
+
+def test_texts_tokenized_together_keep_their_own_ids():
+    definition = packing.tokenizer_definition()
+    plain, words = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
+    draw = random.Random(6)
+    bits = [" ", " ", "\n", "\n", "  ", "\r\n", "\t", "\u3000", "\x1c", "river", "Straße", "ª", "'s", "\"", "1", ".", ",'", "<", "<|endoftext|>"]
+    given = ["", *["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(20_000)]]
+    want = [np.array(encoded.ids, np.uint32).tobytes() for encoded in plain.encode_batch(given, add_special_tokens=False)]
+    assert [text for text, ids, right in zip(given, words.all_ids(pa.array(given)), want) if ids != right] == []
+
+
 def test_little_space_is_left_over(spark):
     rng = random.Random(8)
     lengths = [min(1024, int(rng.lognormvariate(5.8, 1)) + 1) for _ in range(30_000)]

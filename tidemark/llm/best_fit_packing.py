@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,15 @@ TASK_PIECES = 50_000
 _KNOWN_WORDS = 750_000
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 _PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= )")
+#: Text whose distinct words are looked up together, about.
+_BLOCK_BYTES = 8 << 20
+_BEFORE_WORD = re.compile(r"(?<=\S)(?=[ \n])")
+_BLANK = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
+#: White space of which several characters can share a token; the "<" may begin a special token, before which they do.
+_WIDE_SPACE = rf"\A{_BLANK}|{_BLANK}{{3}}|{_BLANK}{{2}}(?:<|\z)"
 #: Letters that words are most often made of; words with others are tokenized whole.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x41, 0x250))))
-_LETTERS_AND_ENDING = re.compile(f"([{_LETTERS}]+)([]!#$%&)*+,./:;=?@}}-]{{0,3}})")
+_LETTERS_AND_ENDING = re.compile(f"(\n?[{_LETTERS}]+)([]!\"#$%&')*+,./:;=?@}}-]{{0,3}})")
 
 
 def best_fit(lengths: Iterable[int], capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_SEQUENCES) -> Iterator[tuple[int, int]]:
@@ -72,9 +78,9 @@ def best_fit(lengths: Iterable[int], capacity: int = SEQUENCE_TOKENS, open_bins:
 class WordTokenizer:
     """Token ids of whole texts, each distinct word tokenized once.
 
-    The tokenizer splits texts before a space that follows anything but white space, whatever comes next, so the ids of a
-    text are those of its words laid end to end.  It also splits between letters and the punctuation after them, so a
-    word is tokenized once for all its endings, and never inside letters, so that they can go straight to its model.
+    The tokenizer splits texts before a space or line break that follows anything but white space, whatever comes next, so
+    the ids of a text are those of its words laid end to end.  It also splits between letters and the punctuation after
+    them, so a word is tokenized once for all its endings, and never inside letters, so that they can go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -83,33 +89,47 @@ class WordTokenizer:
         #: How the model's vocabulary writes letters, and the space before a word.
         self.spelling = str.maketrans({letter: spelled(letter)[0][0] for letter in _LETTERS})
         self.space = spelled(" a")[0][0][:-1]
-        #: Ids of words with the space before them, which the keys leave out.  No key ends in white space.
+        self.line_break = self._encoded(["\n"])[0]
+        #: Ids of words with the white space before them.  Keys that begin with neither space nor line break leave out a space.
         self.known: dict[str, bytes] = {}
         self.endings: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids as unsigned 32-bit numbers, without special tokens."""
-        known = self.known
-        first, *words = text.split(" ")
-        new = set(words[:-1]).difference(known)
-        if any(not word or word[-1].isspace() for word in (first, *new)):  # a space follows white space
-            first, *words = _BEFORE_WORD.split(text)
-            words = [word[1:] for word in words]
-            new = set(words[:-1]).difference(known)
-        if new:
-            self._learn(new)
-        edges = self._encoded([first, *(" " + word for word in words[-1:])])
-        ids = b"".join([edges[0], *[known[word] for word in words[:-1]], *edges[1:]])
-        if len(known) > _KNOWN_WORDS:
-            known.clear()
-        return ids
+        return next(self.all_ids(pa.array([text], pa.string())))
+
+    def all_ids(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each of ``texts``, none of them null."""
+        wide = pc.match_substring_regex(texts, _WIDE_SPACE)
+        # The line break put before each text gives its first word white space like the others; its id is cut off again.
+        spaced = pc.replace_substring(pc.if_else(wide, "", texts), "\n", " \n")
+        split = pc.split_pattern(pc.binary_join_element_wise("\n", spaced, ""), " ")
+        found = split.flatten().dictionary_encode()
+        words, places = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+        self._learn(word for word in words if word not in self.known)
+        ids = [self.known[word] for word in words]
+        if len(self.known) > _KNOWN_WORDS:  # keep the words most likely to come again
+            self.known = {words[k]: ids[k] for k in np.flatnonzero(np.bincount(places) > 1).tolist()}
+        ends = split.offsets.to_numpy().tolist()
+        for k, is_wide in enumerate(wide.to_pylist()):
+            if is_wide:
+                yield self._widely_spaced(texts[k].as_py())
+            else:
+                yield b"".join([ids[place] for place in places[ends[k] : ends[k + 1]].tolist()])[len(self.line_break) :]
+
+    def _widely_spaced(self, text: str) -> bytes:
+        """The ids of a text in which white space of any length stays with the word after it."""
+        first, *words = _BEFORE_WORD.split(text)
+        words = [word if word[0] == "\n" or word[1:2] in (" ", "\n") else word[1:] for word in words]
+        self._learn(set(words).difference(self.known))
+        return b"".join([*self._encoded([first]), *[self.known[word] for word in words]])
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [array("I", encoded.ids).tobytes() for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: Iterable[str]) -> None:
         """Add the ids of ``words`` to those known."""
-        known, endings, model, others = self.known, self.endings, self.tokenizer.model, []
+        known, endings, tokenize, others = self.known, self.endings, self.tokenizer.model.tokenize, []
         for word in words:
             parts = _LETTERS_AND_ENDING.fullmatch(word)
             if not parts:
@@ -118,13 +138,14 @@ class WordTokenizer:
             stem, ending = parts.groups()
             ids = known.get(stem)
             if ids is None:
-                tokens = model.tokenize(self.space + (stem if stem.isascii() else stem.translate(self.spelling)))
-                ids = known[stem] = array("I", [token.id for token in tokens]).tobytes()
+                spelled = stem if stem.isascii() else stem.translate(self.spelling)
+                before, letters = (self.line_break, spelled[1:]) if stem[0] == "\n" else (b"", self.space + spelled)
+                ids = known[stem] = before + array("I", [token.id for token in tokenize(letters)]).tobytes()
             if ending:
                 if ending not in endings:
                     endings[ending] = self._encoded([ending])[0]
                 known[word] = ids + endings[ending]
-        known.update(zip(others, self._encoded([" " + word for word in others])))
+        known.update(zip(others, self._encoded([word if word[:1] in (" ", "\n") else " " + word for word in others])))
 
 
 @lru_cache(1)
@@ -151,8 +172,12 @@ def tokenized_pieces(docs: DataFrame, definition: str, most: int = SEQUENCE_TOKE
         tokenizer = _worker_tokenizer(definition)
         for batch in source:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokenizer.ids(text.as_py() or "") + end
+            texts = batch["text"].fill_null("")
+            blocks = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // _BLOCK_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+            found = (ids for a, b in zip(edges, edges[1:]) for ids in tokenizer.all_ids(texts[a:b]))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), found):
+                ids += end
                 count = len(ids) // 4
                 cuts = [0, *range((count - 1) % most + 1, count + 1, most)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
