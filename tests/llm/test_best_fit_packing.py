@@ -93,14 +93,15 @@ def test_words_after_line_breaks_share_their_letters_and_repeated_words_stay_kno
     assert words.known.keys() == {"two"}
 
 
-def test_texts_tokenized_together_keep_their_own_ids():
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_texts_tokenized_together_keep_their_own_ids(kind):
     definition = packing.tokenizer_definition()
     plain, words = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
     draw = random.Random(6)
     bits = [" ", " ", "\n", "\n", "  ", "\r\n", "\t", "\u3000", "\x1c", "river", "Straße", "ª", "'s", "\"", "1", ".", ",'", "<", "<|endoftext|>"]
     given = ["", *["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(20_000)]]
     want = [np.array(encoded.ids, np.uint32).tobytes() for encoded in plain.encode_batch(given, add_special_tokens=False)]
-    assert [text for text, ids, right in zip(given, words.all_ids(pa.array(given)), want) if ids != right] == []
+    assert [text for text, ids, right in zip(given, words.all_ids(pa.array(given, kind)), want) if ids != right] == []
 
 
 def test_little_space_is_left_over(spark):

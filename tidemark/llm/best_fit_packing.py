@@ -100,10 +100,12 @@ class WordTokenizer:
 
     def all_ids(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each of ``texts``, none of them null."""
+        texts = texts.cast(pa.large_string())
+        line_break, nothing = pa.array(["\n", ""], texts.type)
         wide = pc.match_substring_regex(texts, _WIDE_SPACE)
         # The line break put before each text gives its first word white space like the others; its id is cut off again.
-        spaced = pc.replace_substring(pc.if_else(wide, "", texts), "\n", " \n")
-        split = pc.split_pattern(pc.binary_join_element_wise("\n", spaced, ""), " ")
+        spaced = pc.replace_substring(pc.if_else(wide, nothing, texts), "\n", " \n")
+        split = pc.split_pattern(pc.binary_join_element_wise(line_break, spaced, nothing), " ")
         found = split.flatten().dictionary_encode()
         words, places = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
         self._learn(word for word in words if word not in self.known)
