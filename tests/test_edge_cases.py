@@ -215,3 +215,25 @@ def test_term_line_counts_report_zero(spark):
     got = [tuple(r) for r in textstats.term_line_counts(df, ["a", "z"]).collect()]
     assert got == [("a", 1), ("z", 0)]
     assert textstats.total_text_length(df.limit(0)).collect()[0].chars == 0
+
+
+def test_visits_with_copies_equal_times_and_missing_fields(spark):
+    # made-up log lines of documentation addresses
+    def line(time, page, referrer="-", ip="192.0.2.1"):
+        return f'{ip} - - [05/Mar/2026:{time} +0000] "GET {page} HTTP/1.1" 200 5 "{referrer}" "agent"'
+
+    found = "http://find.example/s?q=shoes"
+    rows = [
+        ("b", 1, line("10:00:00", "/second")), ("a", 2, line("10:00:00", "/first", found)), ("a", 2, line("10:00:00", "/first", found)),
+        ("a", 3, line("10:30:00", "/later")), ("a", 4, line("10:59:59", "", found)), ("a", 5, line("11:30:00", "/new")),
+        ("a", 6, line("11:30:00", "/other", ip="192.0.2.2")), ("a", 7, line("99:00:00", "/no-time")), ("a", 8, ""), ("a", 9, None),
+    ]
+    engines = spark.createDataFrame([("find.example", "q")], "host string, param string")
+    visits = weblog.visit_sessions(spark.createDataFrame(rows, LINES), engines)
+    times = [F.date_format(c, "HH:mm:ss") for c in ("visit_start", "visit_end")]
+    got = sorted(tuple(r) for r in visits.select("ip", *times, "page_views", "entry_page", "exit_page", "entry_engine", "entry_keyword").collect())
+    assert got == [
+        ("192.0.2.1", "10:00:00", "10:59:59", 4, "/first", None, "find.example", "shoes"),
+        ("192.0.2.1", "11:30:00", "11:30:00", 1, "/new", "/new", None, None),
+        ("192.0.2.2", "11:30:00", "11:30:00", 1, "/other", "/other", None, None),
+    ]

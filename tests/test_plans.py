@@ -66,6 +66,12 @@ def test_traffic_report_reads_three_columns_and_broadcasts_the_engines(spark, da
     assert len(shuffles) == 2  # line dedup, then the report
 
 
+def test_slots_of_visits_are_put_in_order_without_their_lines(spark, data):
+    by_client = formatted(weblog.run_visit_sessions(spark, data)).split(") Exchange\n")[-1].partition("\n\n")[0]
+    assert "hashpartitioning(ip#" in by_client and "exit_page" in by_client
+    assert "first#" not in by_client and "file_name" not in by_client
+
+
 def test_top_k_never_sorts_everything(spark, data):
     assert "TakeOrderedAndProject" in formatted(population.run_tallest_people(spark, data))
     assert "TakeOrderedAndProject" in formatted(posts.run_most_retweeted(spark, data))
